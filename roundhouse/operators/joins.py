@@ -1,0 +1,23 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a side may have to be broadcast by join_small.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on: list[str] | Column, how: str = "inner",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``big`` with a side expected to be small, broadcasting it only if it is.
+
+    The small side is counted first (it is an aggregate of metadata, such as
+    one row per topic partition); when it holds at most ``max_rows`` rows it
+    is broadcast so ``big`` is never shuffled onto a handful of join keys,
+    otherwise the join falls back to a shuffle join.
+    """
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)

@@ -11,22 +11,39 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roundhouse.operators import conform, decode, netwin
-from roundhouse.sources.topics import read_records
+from pyspark.sql import functions as F
+
+from roundhouse.operators import (
+    conform, decode, encode, kv, ledger, netwin, offsets, quality, reports, sketches, transforms)
+from roundhouse.schemas import RECORD_COLUMNS, ROUND_FIELDS
+from roundhouse.session import work_dir
+from roundhouse.sinks import topic as topic_sink
+from roundhouse.sources.topics import distinct_records, read_records, read_topics as _read_topics
 
 
 def _path(data_dir: str, table: str) -> str:
     return os.path.join(data_dir, f"{table}.parquet")
 
 
+def _utc(spark: SparkSession) -> None:
+    # Every time in the tables is UTC; day and hour boundaries are taken in UTC.
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
+    _utc(spark)
     return read_records(spark, _path(data_dir, "round_messages"))
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    _utc(spark)
     return spark.read.parquet(_path(data_dir, name))
 
 
+def settled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return conform.settled_rounds(records(spark, data_dir))
+
+
 # --- decoding and validation -------------------------------------------------
 
 def validate_round_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +111,308 @@ def netwin_as_of(spark: SparkSession, data_dir: str, as_of: str = "2026-03-16 00
 def top_player_games(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The k player-game pairs with the largest all-time net wins."""
     return netwin.top_player_games(netwin.player_game_netwin(records(spark, data_dir)), k)
+
+
+def keyed_rounds_topic(spark: SparkSession, data_dir: str, partitions: int = 6) -> DataFrame:
+    """The re-keyed topic: one record per valid record, keyed by player and game."""
+    keyed = netwin.keyed_rounds(records(spark, data_dir), extra=["timestamp"])
+    kv_rows = keyed.select(
+        F.col("player_game_key").cast("binary").alias("key"),
+        F.to_json(F.struct("net_win")).cast("binary").alias("value"), "timestamp")
+    out = topic_sink.to_records(kv_rows, "slot_rounds_keyed", partitions, F.col("timestamp"))
+    path = work_dir(spark, "keyed-rounds-topic")
+    topic_sink.write_topic_folder(out, path)
+    return read_records(spark, path)
+
+
+def publish_netwin_totals(spark: SparkSession, data_dir: str, prefix: str = "netwin") -> DataFrame:
+    """Totals served from the key-value table: ``<prefix>:<key>`` -> bare number."""
+    from roundhouse.functions.keys import kv_key
+    from roundhouse.sinks.kv import write_kv_table
+    totals = netwin.player_game_netwin(records(spark, data_dir))
+    entries = encode.encode_scalar(totals, kv_key(prefix, F.col("player_game_key")), "net_win")
+    path = work_dir(spark, "netwin-kv")
+    write_kv_table(entries, path)
+    return spark.read.parquet(path)
+
+
+# --- offsets, lag and pipeline health ----------------------------------------
+
+def partition_end_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and next offset and record count per partition."""
+    return offsets.end_offsets(records(spark, data_dir))
+
+
+def committed_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current committed position per group and partition."""
+    return offsets.committed_offsets(table(spark, data_dir, "offset_commits"))
+
+
+def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records each group has not yet delivered, per partition."""
+    return offsets.consumer_lag(records(spark, data_dir), table(spark, data_dir, "offset_commits"))
+
+
+def resume_from_commits(spark: SparkSession, data_dir: str,
+                        group: str = "connect-ledger-sink") -> DataFrame:
+    """Records a group must still read after a stop."""
+    return offsets.resume_from_commits(records(spark, data_dir),
+                                       table(spark, data_dir, "offset_commits"), group)
+
+
+def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records, distinct keys, null keys and share per partition."""
+    return offsets.partition_skew(records(spark, data_dir))
+
+
+def throughput_per_second(spark: SparkSession, data_dir: str, every: int = 1) -> DataFrame:
+    """Records per second of send time and the running total."""
+    return offsets.throughput(records(spark, data_dir), every)
+
+
+def delivery_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partition: written, skipped and dead-lettered records of the ledger job."""
+    return ledger.delivery_accounting(records(spark, data_dir),
+                                      table(spark, data_dir, "ledger_rounds"))
+
+
+def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dead letters per error code and day."""
+    return quality.dead_letter_summary(records(spark, data_dir))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per lateness band."""
+    return quality.late_arrivals(records(spark, data_dir))
+
+
+def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys delivered more than once."""
+    return quality.duplicate_deliveries(records(spark, data_dir))
+
+
+def hot_key_report(spark: SparkSession, data_dir: str, threshold: float = 0.01) -> DataFrame:
+    """Player-game keys with a large share of rounds."""
+    return quality.hot_keys(records(spark, data_dir), threshold)
+
+
+# --- the ledger ----------------------------------------------------------------
+
+def ledger_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows a replay-safe insert adds to the ledger."""
+    return ledger.ledger_new_rows(records(spark, data_dir), table(spark, data_dir, "ledger_rounds"))
+
+
+def ledger_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round ids a plain insert would reject."""
+    return ledger.key_conflicts(records(spark, data_dir), table(spark, data_dir, "ledger_rounds"))
+
+
+def ledger_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger rows after loading: existing plus added."""
+    existing = table(spark, data_dir, "ledger_rounds")
+    added = ledger.ledger_new_rows(records(spark, data_dir), existing)
+    return ledger.row_count(existing, added)
+
+
+def describe_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger table's definition."""
+    return ledger.describe(spark, table(spark, data_dir, "ledger_rounds"))
+
+
+def ledger_add_column(spark: SparkSession, data_dir: str, name: str = "channel",
+                      data_type: str = "string", default="web", after: str = "agent_id") -> DataFrame:
+    """The ledger with a new required column back-filled with its default."""
+    return ledger.add_column(table(spark, data_dir, "ledger_rounds"), name, data_type, default, after)
+
+
+def ledger_topic_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round ids by status between the ledger and the topic."""
+    return ledger.reconcile(table(spark, data_dir, "ledger_rounds"), records(spark, data_dir))
+
+
+def ingest_ledger_to_topic(spark: SparkSession, data_dir: str, topic: str = "slot_rounds",
+                           partitions: int = 6) -> DataFrame:
+    """Ledger rows published as self-describing round messages keyed by round id."""
+    rows = table(spark, data_dir, "ledger_rounds")
+    kv_rows = encode.encode_envelope(rows, "round_id", ROUND_FIELDS)
+    out = topic_sink.to_records(kv_rows, topic, partitions)
+    path = work_dir(spark, "ledger-topic")
+    topic_sink.write_topic_folder(out, path)
+    return read_records(spark, path)
+
+
+# --- reports over settled rounds -----------------------------------------------
+
+def rtp_by_game(spark: SparkSession, data_dir: str, target: float = 0.96) -> DataFrame:
+    """Return to player and drift per game."""
+    return reports.rtp(settled(spark, data_dir), ["game_code"], target)
+
+
+def rtp_by_agent(spark: SparkSession, data_dir: str, target: float = 0.96) -> DataFrame:
+    """Return to player and drift per agent."""
+    return reports.rtp(settled(spark, data_dir), ["agent_id"], target)
+
+
+def rtp_by_player(spark: SparkSession, data_dir: str, target: float = 0.96) -> DataFrame:
+    """Return to player and drift per player."""
+    return reports.rtp(settled(spark, data_dir), ["player_id"], target)
+
+
+def rtp_hourly_by_game(spark: SparkSession, data_dir: str, target: float = 0.96) -> DataFrame:
+    """Return to player and drift per game and hour of settlement."""
+    return reports.rtp_hourly(settled(spark, data_dir), target)
+
+
+def payout_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounds, share and payout per game and payout tier."""
+    return reports.payout_profile(settled(spark, data_dir))
+
+
+def balance_audit(spark: SparkSession, data_dir: str, tolerance: float = 1e-6) -> DataFrame:
+    """Rounds breaking the balance rule, per agent."""
+    return reports.balance_audit(reports.distinct_valid_rounds(records(spark, data_dir)), tolerance)
+
+
+def balance_mismatch_rounds(spark: SparkSession, data_dir: str, tolerance: float = 1e-6) -> DataFrame:
+    """Each round breaking the balance rule."""
+    return reports.balance_mismatches(reports.distinct_valid_rounds(records(spark, data_dir)),
+                                      tolerance)
+
+
+def daily_game_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily report per game."""
+    return reports.daily_game_summary(settled(spark, data_dir))
+
+
+def agent_daily_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily settlement per agent from the ledger."""
+    return reports.agent_daily_settlement(table(spark, data_dir, "ledger_rounds"))
+
+
+def player_daily_netwin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily stake and net result per player."""
+    return reports.player_daily_netwin(settled(spark, data_dir))
+
+
+def jackpot_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every jackpot round."""
+    return reports.jackpot_rounds(settled(spark, data_dir))
+
+
+def big_win_alerts(spark: SparkSession, data_dir: str, min_multiple: float = 20) -> DataFrame:
+    """Rounds paying a large multiple of the stake, or a jackpot."""
+    return reports.big_wins(settled(spark, data_dir), min_multiple)
+
+
+def rapid_play_detection(spark: SparkSession, data_dir: str, threshold: int = 5) -> DataFrame:
+    """Players settling more rounds per minute than a person can."""
+    return reports.rapid_play(settled(spark, data_dir), threshold)
+
+
+def player_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Play sessions per player split by idle gaps."""
+    return reports.player_sessions(settled(spark, data_dir), gap_minutes)
+
+
+def anonymized_round_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shareable rounds with the player id masked."""
+    return reports.anonymized_export(settled(spark, data_dir))
+
+
+# --- the key-value risk store --------------------------------------------------
+
+def _kv_folder(spark: SparkSession, entries: DataFrame, name: str) -> DataFrame:
+    from roundhouse.sinks.kv import write_kv_table
+    path = work_dir(spark, name)
+    write_kv_table(entries, path)
+    return spark.read.parquet(path)
+
+
+def risk_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk fields of each round under risk:round:<round id>, stored in the key-value table."""
+    return _kv_folder(spark, kv.risk_feed(records(spark, data_dir)), "risk-feed")
+
+
+def risk_feed_hash(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk feed in hash layout (key, field, value)."""
+    return _kv_folder(spark, kv.risk_feed_hash(records(spark, data_dir)), "risk-feed-hash")
+
+
+def risk_feed_ttl(spark: SparkSession, data_dir: str, ttl_days: int | None = 7) -> DataFrame:
+    """The risk feed with an expiry time on every key."""
+    ttl = ttl_days * 86400 if ttl_days is not None else None
+    return _kv_folder(spark, kv.risk_feed_ttl(records(spark, data_dir), ttl), "risk-feed-ttl")
+
+
+def kv_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current contents of the key-value store."""
+    return kv.current_state(table(spark, data_dir, "kv_writes"))
+
+
+def risk_keys_scan(spark: SparkSession, data_dir: str, prefix: str = "risk:round:") -> DataFrame:
+    """Current risk round keys with values (prefix scan)."""
+    return kv.scan_keys(table(spark, data_dir, "kv_writes"), prefix)
+
+
+def risk_key_lookup(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """Point read of one key; by default the first current risk round key in key order."""
+    writes = table(spark, data_dir, "kv_writes")
+    if key is None:
+        first = kv.scan_keys(writes).agg(F.min("key")).first()[0]
+        key = first if first is not None else "risk:round:"
+    return kv.lookup(writes, key)
+
+
+def expire_risk_keys(spark: SparkSession, data_dir: str, as_of: str = "2026-03-01 00:00:00",
+                     ttl_days: int = 7) -> DataFrame:
+    """Store contents after expiring old risk round keys, written back as the store's table."""
+    kept = kv.expire(table(spark, data_dir, "kv_writes"), as_of, ttl_days * 86400)
+    return _kv_folder(spark, kept, "risk-store-expired")
+
+
+def blocked_player_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocked players who still settled rounds after the block."""
+    return kv.blocked_player_activity(table(spark, data_dir, "kv_writes"), records(spark, data_dir))
+
+
+# --- reading and routing topics ------------------------------------------------
+
+def read_topics(spark: SparkSession, data_dir: str, topics: list[str] | None = None) -> DataFrame:
+    """Records of the listed topics through one reader."""
+    return _read_topics(records(spark, data_dir), topics or ["slot_rounds"])
+
+
+def route_records(spark: SparkSession, data_dir: str, template: str = "${topic}",
+                  pattern: str | None = "^slot_(.*)$",
+                  replacement: str | None = "ledger_$1") -> DataFrame:
+    """Target table of each record, delivered into one folder per target."""
+    recs = distinct_records(records(spark, data_dir))
+    routed = recs.withColumn("target", transforms.route(F.col("topic"), template, pattern,
+                                                        replacement))
+    path = work_dir(spark, "routed")
+    routed.write.partitionBy("target").parquet(path)
+    back = spark.read.parquet(path)
+    return back.select("topic", "partition", "offset", "target")
+
+
+# --- approximate reports ---------------------------------------------------------
+
+def distinct_players_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct players per game and day."""
+    return sketches.distinct_players(settled(spark, data_dir))
+
+
+def bet_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated stake quantiles per game."""
+    return sketches.bet_quantiles(settled(spark, data_dir))
+
+
+def state_key_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of keys the running totals will hold."""
+    return sketches.state_keys(records(spark, data_dir))
+
+
+def heavy_hitter_keys_approx(spark: SparkSession, data_dir: str, support: float = 0.01) -> DataFrame:
+    """Keys carrying at least ``support`` of the records."""
+    return sketches.heavy_hitters(records(spark, data_dir), support)

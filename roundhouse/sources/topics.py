@@ -18,7 +18,7 @@ from roundhouse.schemas import RECORD_COLUMNS, RECORD_ID, RECORD_SCHEMA
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of a topic stored as parquet records (all offsets, i.e. from earliest)."""
-    return spark.read.schema(RECORD_SCHEMA).parquet(path)
+    return spark.read.schema(RECORD_SCHEMA).parquet(path).select(*RECORD_COLUMNS)
 
 
 def read_records_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
