@@ -21,12 +21,14 @@ def envelope_schema_json(fields: list[tuple[str, str]] = ROUND_FIELDS, name: str
 
 
 def encode_envelope(df: DataFrame, key: str = "round_id",
-                    fields: list[tuple[str, str]] = ROUND_FIELDS, name: str = "SlotRound") -> DataFrame:
+                    fields: list[tuple[str, str]] = ROUND_FIELDS, name: str = "SlotRound",
+                    keep: list[str] = ()) -> DataFrame:
     """Rows -> ``key, value`` records with ``{"schema": S, "payload": {...}}`` values.
 
     The schema text is a constant; the payload is ``to_json`` of the row, so
     the whole encoding is one JVM-side expression.  Timestamps are written as
-    ``yyyy-MM-dd HH:mm:ss`` text and decimals as exact JSON numbers.
+    ``yyyy-MM-dd HH:mm:ss`` text and decimals as exact JSON numbers.  Columns
+    in ``keep`` are passed through beside ``key`` and ``value``.
     """
     cols = []
     for f, _ in fields:
@@ -38,7 +40,7 @@ def encode_envelope(df: DataFrame, key: str = "round_id",
     value = F.concat(F.lit('{"schema":' + envelope_schema_json(fields, name) + ',"payload":'),
                      payload, F.lit("}"))
     return df.select(F.col(key).cast("string").cast("binary").alias("key"),
-                     value.cast("binary").alias("value"))
+                     value.cast("binary").alias("value"), *keep)
 
 
 def encode_json(df: DataFrame, key: Column | str, cols: list[str]) -> DataFrame:

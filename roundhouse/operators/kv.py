@@ -27,8 +27,13 @@ def include_keys(doc_map: Column, names: list[str]) -> Column:
     return F.map_filter(doc_map, lambda k, _v: k.isin(wanted))
 
 
-def _risk_records(records: DataFrame, fields: list[str]) -> DataFrame:
-    """Records with a non-null key and a payload object, as (key, field map, arrival)."""
+def risk_records(records: DataFrame, fields: list[str] = RISK_FIELDS,
+                 dedupe: bool = True) -> DataFrame:
+    """Records with a non-null key and a payload object: record id, ``_key``, ``_json``.
+
+    ``_json`` holds the payload's listed fields with their JSON values
+    unchanged.  ``dedupe`` collapses repeated rows of one record (batch only).
+    """
     unknown = set(fields) - set(ROUND_FIELD_NAMES)
     if not fields or len(unknown) == len(fields):
         raise ValueError(f"field list {fields!r} matches no round field")
@@ -38,8 +43,9 @@ def _risk_records(records: DataFrame, fields: list[str]) -> DataFrame:
     rows = parsed.select(*RECORD_ID, "timestamp",
                          F.col("key").cast("string").alias("_key"),
                          include_keys(payload, fields).alias("_fields"))
-    return distinct_records(rows.filter(F.col("_fields").isNotNull())
-                            .withColumn("_json", F.to_json("_fields")).drop("_fields"))
+    rows = rows.filter(F.col("_fields").isNotNull()).withColumn(
+        "_json", F.to_json("_fields")).drop("_fields")
+    return distinct_records(rows) if dedupe else rows
 
 
 def risk_feed_latest(records: DataFrame, prefix: str = RISK_PREFIX,
@@ -50,7 +56,7 @@ def risk_feed_latest(records: DataFrame, prefix: str = RISK_PREFIX,
     in (partition, offset) order wins.  Reduced with ``max`` over a struct, so
     repeated writes of a key collapse before the shuffle.
     """
-    rows = _risk_records(records, fields)
+    rows = risk_records(records, fields)
     last = F.max(F.struct("partition", "offset", "_json", "timestamp")).alias("w")
     return (rows.groupBy(kv_key(prefix, F.col("_key")).alias("key")).agg(last)
             .select("key", F.col("w._json").alias("value"),

@@ -416,3 +416,64 @@ def state_key_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 def heavy_hitter_keys_approx(spark: SparkSession, data_dir: str, support: float = 0.01) -> DataFrame:
     """Keys carrying at least ``support`` of the records."""
     return sketches.heavy_hitters(records(spark, data_dir), support)
+
+
+# --- streaming jobs --------------------------------------------------------------
+# Each runs its stream over the topic table with ``availableNow`` (drain what is
+# there, then stop), restarts it once from its checkpoint to show that a restart
+# adds nothing, and returns the sink's contents read back.
+
+def player_game_netwin_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals job as a stream: changelog per micro-batch, compacted to one total per key."""
+    from roundhouse.streaming.netwin_live import compact_changelog, run_netwin_live
+    _utc(spark)
+    work = work_dir(spark, "netwin-live")
+    source = _path(data_dir, "round_messages")
+    for _ in range(2):
+        run_netwin_live(spark, source, f"{work}/changelog", f"{work}/checkpoint")
+    return compact_changelog(spark, f"{work}/changelog")
+
+
+def risk_feed_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk feed as a stream: each micro-batch sets its keys in the store table."""
+    from roundhouse.streaming.risk_live import run_risk_feed_live, store_contents
+    _utc(spark)
+    work = work_dir(spark, "risk-live")
+    source = _path(data_dir, "round_messages")
+    for _ in range(2):
+        run_risk_feed_live(spark, source, f"{work}/store", f"{work}/checkpoint")
+    return store_contents(spark, f"{work}/store")
+
+
+def _append_stream(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
+    work = work_dir(spark, name)
+    query = (frame.writeStream.outputMode("append").format("parquet")
+             .option("path", f"{work}/out").option("checkpointLocation", f"{work}/checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.parquet(f"{work}/out")
+
+
+def _record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from roundhouse.sources.topics import read_records_stream
+    _utc(spark)
+    return read_records_stream(spark, _path(data_dir, "round_messages"))
+
+
+def rtp_windowed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly RTP per game, each window emitted when the watermark closes it."""
+    from roundhouse.streaming.windows import rtp_windows
+    return _append_stream(spark, rtp_windows(_record_stream(spark, data_dir)), "rtp-windows")
+
+
+def dedupe_within_watermark_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounds with redeliveries dropped within the watermark delay."""
+    from roundhouse.streaming.windows import dedupe_rounds
+    return _append_stream(spark, dedupe_rounds(_record_stream(spark, data_dir)), "dedupe")
+
+
+def rapid_play_stream(spark: SparkSession, data_dir: str, threshold: int = 5) -> DataFrame:
+    """Players over a rounds-per-minute limit, emitted as each minute closes."""
+    from roundhouse.streaming.windows import rapid_play_windows
+    return _append_stream(spark, rapid_play_windows(_record_stream(spark, data_dir), threshold),
+                          "rapid-play")
