@@ -25,7 +25,8 @@ def json_kind(v: Column) -> Column:
     expression stays cheap when the optimizer inlines it.
     """
     kinds = F.create_map(*[F.lit(x) for kv in _KIND_OF_TYPE.items() for x in kv])
-    return F.try_element_at(kinds, F.regexp_extract(F.schema_of_variant(v), r"^[A-Z]+", 0))
+    leading_word = F.substring_index(F.substring_index(F.schema_of_variant(v), "(", 1), "<", 1)
+    return F.try_element_at(kinds, leading_word)
 
 
 def json_type_name(kind: Column) -> Column:

@@ -80,7 +80,7 @@ def parse_envelopes(records: DataFrame) -> DataFrame:
                _declared=F.transform(
                    F.try_variant_get("_doc", "$.schema.fields", "array<struct<field: string>>"),
                    lambda f: f.getField("field")))
-    return out.withColumns({f"_k_{n}": json_kind(_payload_field(n)) for n, _ in ROUND_FIELDS})
+    return _pin(out, **{f"_k_{n}": json_kind(_payload_field(n)) for n, _ in ROUND_FIELDS})
 
 
 def _field_status(name: str, wire: str) -> Column:

@@ -16,9 +16,21 @@ from pyspark.sql import functions as F
 from roundhouse.schemas import RECORD_COLUMNS, RECORD_ID, RECORD_SCHEMA
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Batch read of a topic stored as parquet records (all offsets, i.e. from earliest)."""
-    return spark.read.schema(RECORD_SCHEMA).parquet(path).select(*RECORD_COLUMNS)
+def read_records(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+    """Batch read of a topic stored as parquet records (all offsets, i.e. from earliest).
+
+    With ``spread``, a scan that yields fewer splits than the cluster has
+    cores (a small table in one parquet row group, which cannot be split) is
+    spread round-robin over all cores, because decoding JSON is the costly
+    step.  A large table already has far more splits than cores and is left
+    as it is.
+    """
+    df = spark.read.schema(RECORD_SCHEMA).parquet(path).select(*RECORD_COLUMNS)
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_records_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
