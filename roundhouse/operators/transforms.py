@@ -53,3 +53,47 @@ def apply_transforms(df: DataFrame, steps: Iterable[Callable[[DataFrame], DataFr
     for step in steps:
         df = df.transform(step)
     return df
+
+
+def unwrap(df: DataFrame, field: str = "payload") -> DataFrame:
+    """Lift the fields of a struct column to top-level columns."""
+    return df.select(f"{field}.*")
+
+
+def rekey(df: DataFrame, key: Column, partitions: int | None = None) -> DataFrame:
+    """Set the record key from an expression.
+
+    Aggregations on the key co-locate rows themselves; ``partitions`` is only
+    for writing the re-keyed rows out partitioned by key (a topic), since an
+    explicit repartition before a grouping would shuffle ahead of the partial
+    aggregate.
+    """
+    out = df.withColumn("key", key)
+    return out.repartition(partitions, "key") if partitions else out
+
+
+def latest_per_key(df: DataFrame, key: str, order: list[str], values: list[str]) -> DataFrame:
+    """The row with the greatest ``order`` per key: the table a changelog compacts to.
+
+    A ``max`` over a struct led by the order columns, so it reduces
+    partially before the shuffle.
+    """
+    last = F.max(F.struct(*order, *values)).alias("_last")
+    return df.groupBy(key).agg(last).select(key, *[F.col(f"_last.{c}").alias(c) for c in order + values])
+
+
+def dedupe(df: DataFrame, key: str, ts: str | None = None, within: str | None = None) -> DataFrame:
+    """Drop repeated keys.
+
+    On a stream with ``ts`` and ``within``, state for a key is kept only until
+    the watermark passes (``dropDuplicatesWithinWatermark``); in batch, the
+    earliest row per key by ``ts`` is kept (any row when ``ts`` is None).
+    """
+    if df.isStreaming:
+        if ts and within:
+            return df.withWatermark(ts, within).dropDuplicatesWithinWatermark([key])
+        return df.dropDuplicates([key])
+    if ts is None:
+        return df.dropDuplicates([key])
+    from roundhouse.operators.conform import earliest_per_round
+    return earliest_per_round(df, key, [ts])
