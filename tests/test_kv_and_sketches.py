@@ -16,6 +16,7 @@ T0 = dt.datetime(2026, 3, 1, 0, 0, 0)
 
 
 def _writes(spark, rows):
+    """A store write log made up for the test."""
     return spark.createDataFrame(rows, "key string, value string, written_at timestamp")
 
 

@@ -13,6 +13,7 @@ def _good():
 
 
 def _cases():
+    # Every record below is made up for the test, most of them deliberately corrupted.
     good = envelope(_good())
     cases = [("ok", good, None)]
     cases.append(("null value", None, "null_value"))
