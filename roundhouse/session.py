@@ -65,8 +65,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             "(HDFS, S3, ABFS...) so jobs can write intermediate tables")
     root = tempfile.mkdtemp(prefix="roundhouse-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    return spark.sparkContext.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
