@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from .work import text_slices, written
 
 _BASE = 0x9E3779B97F4A7C15
-_SEGMENT = 4 << 20  # bytes of one text looked at together
+_SEGMENT = 2 << 20  # bytes of one text looked at together
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -151,7 +151,7 @@ def _ranges(doc: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
                                       names=["doc_id", "low", "high"])
 
 
-def _bucket_matches(length: int, keep_first: bool, enough: int = 2 << 20):
+def _bucket_matches(length: int, keep_first: bool, enough: int = 1 << 20):
     """Suffix order over whole buckets, which arrive sorted by gram."""
 
     def solve(rows: pa.Table) -> pa.RecordBatch:
@@ -199,7 +199,7 @@ def repeated_windows(texts: DataFrame, length: int, keep_first: bool, bucket: in
     contexts = shared.groupBy("gram", "context").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first"))
     kinds = contexts.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds"))
     copy = (F.col("again") | (F.col("doc_id") > F.col("first"))) if keep_first else F.col("n") > 1
-    marked = written(shared.join(contexts, ["gram", "context"]).join(kinds, "gram").select(
+    marked = written(shared.join(contexts.join(kinds, "gram"), ["gram", "context"]).select(
         "doc_id", "low", "high", "gram", "kinds", copy.alias("copy"),
         (~F.col("again") & (F.col("doc_id") == F.col("first")) & (F.col("kinds") > 1)).alias("sent")), "marked-anchors")
 
