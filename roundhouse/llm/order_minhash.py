@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 _POSITION = (1 << 27) - 1  # low bits of a packed k-mer: its place in the text
 
 
-def order_minhash(text: Column, k: int = 2, selected: int = 96, tuple_size: int = 2) -> Column:
+def order_minhash(text: Column, k: int = 2, selected: int = 96, tuple_size: int = 2, repeats: int = 4) -> Column:
     """The fingerprint of a text, an array of up to ``selected`` distinct 32-bit numbers.
 
     Pieces lie between spaces and are cut after 64 characters, so text without
     spaces has k-mers too.  A text of fewer than ``k`` pieces has one k-mer, a null or blank text none and
-    an empty fingerprint.
+    an empty fingerprint.  Of equal k-mers, the first ``repeats`` can be selected,
+    so a word said over and over does not fill the fingerprint.
     """
     cut = F.when(text.rlike("[^ ]{65}"), F.regexp_replace(text, "([^ ]{64})", "$1 ")).otherwise(text)
     pieces = F.split(F.coalesce(cut, F.lit("")), " ")
@@ -31,18 +32,28 @@ def order_minhash(text: Column, k: int = 2, selected: int = 96, tuple_size: int
         return F.transform(F.slice(h, 1, count), lambda x, i: F.xxhash64(
             x, *[F.get(h, i + j) for j in range(1, k)]).bitwiseAND(F.lit(~_POSITION)).bitwiseOR(i.cast("long")))
 
-    def signature(chosen: Column) -> Column:
-        # Number each chosen k-mer's occurrence, then read them in text order.
-        named = F.transform(chosen, lambda x, i: F.struct(
-            x.bitwiseAND(F.lit(_POSITION)).alias("place"), x.bitwiseAND(F.lit(~_POSITION)).alias("kmer"), i.alias("i")))
-        first = F.transform(chosen, lambda x: x.bitwiseAND(F.lit(~_POSITION)))
-        ordered = F.array_sort(F.transform(named, lambda s: F.struct(
-            s["place"].alias("place"), F.xxhash64(s["kmer"], s["i"] + 1 - F.array_position(first, s["kmer"])).alias("h"))))
+    def least(ordered: Column) -> Column:
+        # At most ``repeats`` occurrences of a k-mer; most texts need no second look.
+        fresh = lambda x, i: (i < repeats) | (x.bitwiseAND(F.lit(~_POSITION)) != F.get(ordered, i - repeats).bitwiseAND(F.lit(~_POSITION)))
+        first = F.slice(ordered, 1, selected)
+        return F.when(F.size(F.filter(first, fresh)) == F.size(first), first).otherwise(
+            F.slice(F.filter(ordered, fresh), 1, selected))
+
+    def numbered(chosen: Column) -> Column:
+        # Hash each chosen k-mer with its occurrence number, and put them in text order.
+        kmer = lambda x: x.bitwiseAND(F.lit(~_POSITION))
+        return once(F.transform(chosen, kmer), lambda kmers: F.array_sort(F.transform(chosen, lambda x, i: F.struct(
+            x.bitwiseAND(F.lit(_POSITION)).alias("place"),
+            F.xxhash64(kmer(x), i + 1 - F.array_position(kmers, kmer(x))).alias("h")))))
+
+    def tuples(ordered: Column) -> Column:
         return F.array_distinct(F.transform(ordered, lambda s, i: F.xxhash64(
             s["h"], *[F.get(ordered, i + j)["h"] for j in range(1, tuple_size)]).bitwiseAND(F.lit(0xFFFFFFFF))))
 
-    once = lambda value, use: F.flatten(F.transform(F.array(value), use))  # evaluate ``value`` once
-    return once(hashes, lambda h: once(F.slice(F.sort_array(packed(h)), 1, selected), signature))
+    # A function's argument is an expression; bound to a lambda variable it is evaluated once.
+    once = lambda value, use: F.flatten(F.transform(F.array(value), use))
+    smallest = once(once(hashes, lambda h: F.sort_array(packed(h))), least)
+    return once(once(smallest, numbered), tuples)
 
 
 def fingerprint_text(fingerprint: Column) -> Column:
