@@ -194,7 +194,8 @@ def repeated_windows(texts: DataFrame, length: int, keep_first: bool, bucket: in
     a 64-bit hash, and the first position of each name is aggregated.
     """
     found = texts.mapInArrow(_anchor_rows(length), "doc_id long, low long, high long, gram long, context long, again boolean")
-    repeated = found.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
+    # Written first, so that the join below can split a gram that many texts share.
+    repeated = written(found.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram"), "repeated-grams")
     shared = written(found.join(repeated, "gram"), "shared-anchors")
     contexts = shared.groupBy("gram", "context").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first"))
     kinds = contexts.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds"))
