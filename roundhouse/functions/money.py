@@ -20,6 +20,12 @@ def exact_amount(v: Column, scale: int, precision: int = 38) -> Column:
     return F.try_variant_get(v, "$", f"decimal({precision},{scale})")
 
 
+def held_amount(v: Column, scale: int) -> Column:
+    """As :func:`exact_amount` at full precision, but an error when the value does not fit."""
+    return F.coalesce(exact_amount(v, scale), F.raise_error(
+        F.concat(F.lit("amount does not fit a decimal: "), F.to_json(v))).cast(f"decimal(38,{scale})"))
+
+
 def money(v: Column) -> Column:
     """Ledger amount: DECIMAL(18,2) rounded half up, NULL on overflow."""
     return exact_amount(v, 2, 18)

@@ -72,14 +72,18 @@ def parse_envelopes(records: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
     trimmed = F.expr(f"trim(BOTH '{_JSON_WS}' FROM CAST(value AS STRING))")
     looks_like_object = trimmed.startswith("{") & trimmed.endswith("}")
-    doc = F.when(F.col("value").isNotNull() & F.is_valid_utf8(text) & looks_like_object,
-                 F.try_parse_json(text))
-    out = _pin(records, _doc=doc)
+    # The parser stops after the first value.  Followed by the text's own hash, the
+    # text is one whole value exactly if that hash comes second.
+    seal = F.xxhash64(text)
+    parsed = F.when(F.col("value").isNotNull() & F.is_valid_utf8(text) & looks_like_object,
+                    F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))))
+    out = _pin(records, _sealed=parsed)
+    out = _pin(out, _doc=F.when(F.try_variant_get("_sealed", "$[1]", "bigint") == seal,
+                                F.try_variant_get("_sealed", "$[0]", "variant"))).drop("_sealed")
     out = _pin(out,
                _payload=F.try_variant_get("_doc", "$.payload", _PAYLOAD_STRUCT),
-               _declared=F.transform(
-                   F.try_variant_get("_doc", "$.schema.fields", "array<struct<field: string>>"),
-                   lambda f: f.getField("field")))
+               _declared=F.try_variant_get(
+                   "_doc", "$.schema.fields", "array<struct<field: string>>").getField("field"))
     return _pin(out, **{f"_k_{n}": json_kind(_payload_field(n)) for n, _ in ROUND_FIELDS})
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from roundhouse.functions.keys import kv_key
 from roundhouse.operators.conform import settled_rounds
 from roundhouse.operators.decode import parse_envelopes
-from roundhouse.operators.joins import join_small
 from roundhouse.schemas import RECORD_ID, RISK_FIELDS, ROUND_FIELD_NAMES
 from roundhouse.sources.topics import distinct_records
 
@@ -134,7 +133,7 @@ def blocked_players(writes: DataFrame, prefix: str = PLAYER_PREFIX) -> DataFrame
         F.try_variant_get(flag, "$", "string") == "block")
     return (cur.filter(F.col("key").rlike(pattern))
             .filter(F.coalesce(is_block, F.lit(False)))
-            .select(F.substring("key", len(prefix) + 1, 64).try_cast("bigint").alias("player_id"),
+            .select(F.expr(f"substring(key, {len(prefix) + 1})").try_cast("bigint").alias("player_id"),
                     F.col("written_at").alias("flagged_at"))
             .filter(F.col("player_id").isNotNull()))
 
@@ -142,12 +141,11 @@ def blocked_players(writes: DataFrame, prefix: str = PLAYER_PREFIX) -> DataFrame
 def blocked_player_activity(writes: DataFrame, records: DataFrame) -> DataFrame:
     """Blocked players who settled rounds after their block, with counts and stakes.
 
-    The blocked list is broadcast when its size allows, so a blocked bot
-    player's rounds are not shuffled onto one task.
+    A plain join: Spark broadcasts a small list and splits a hot player's rounds.
     """
     blocked = blocked_players(writes)
     rounds = settled_rounds(records).select("player_id", "round_time", "bet_amount")
-    joined = join_small(rounds, blocked, ["player_id"])
+    joined = rounds.join(blocked, "player_id")
     after = joined.filter(F.col("round_time").cast("timestamp") > F.col("flagged_at"))
     return after.groupBy("player_id").agg(
         F.first("flagged_at").alias("flagged_at"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roundhouse.functions.keys import player_game_key
-from roundhouse.functions.money import exact_amount
+from roundhouse.functions.money import held_amount
 from roundhouse.operators.conform import earliest_per_round
 from roundhouse.operators.decode import checked_rounds
 from roundhouse.operators.ordered import running_sum
@@ -43,13 +43,16 @@ def player_game_netwin(records: DataFrame) -> DataFrame:
 
 
 def player_game_netwin_decimal(records: DataFrame) -> DataFrame:
-    """All-time net result summed exactly: amounts from their JSON text at 4 decimals."""
+    """All-time net result summed exactly: amounts from their JSON text at 4 decimals.
+
+    An amount or total with more than 34 digits before the point is an error, never left out.
+    """
     payload = F.col("_payload")
     out = checked_rounds(records).filter(F.col("error").isNull()).select(
         *RECORD_ID,
         player_game_key().alias("player_game_key"),
-        (exact_amount(payload.getField("net_win"), 4, 30)
-         - exact_amount(payload.getField("bet_amount"), 4, 30)).alias("term"))
+        (held_amount(payload.getField("net_win"), 4)
+         - held_amount(payload.getField("bet_amount"), 4)).alias("term"))
     return (distinct_records(out).groupBy("player_game_key")
             .agg(F.sum("term").cast("decimal(38,4)").alias("net_win")))
 

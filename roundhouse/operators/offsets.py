@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roundhouse.operators.joins import join_small
 from roundhouse.operators.ordered import running_sum
 from roundhouse.schemas import RECORD_COLUMNS, RECORD_ID
 from roundhouse.sources.topics import distinct_records
@@ -51,18 +50,19 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     ends = buckets.groupBy("topic", "partition").agg(F.sum("_n").alias("_all")).join(
         ids.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset")),
         ["topic", "partition"])
-    groups = commits.select("group_id", "topic").distinct()
+    # Every group meets every partition: the few group ids travel as one array.
+    groups = commits.groupBy(F.lit(0).alias("_all_groups")).agg(F.collect_set("group_id").alias("_groups"))
     current = committed_offsets(commits).select("group_id", "topic", "partition",
                                                 "committed_offset")
-    pairs = (groups.join(ends, "topic")
+    pairs = (ends.withColumn("_all_groups", F.lit(0)).join(groups, "_all_groups")
+             .withColumn("group_id", F.explode("_groups")).drop("_groups", "_all_groups")
              .join(current, ["group_id", "topic", "partition"], "left")
              .withColumn("_cbucket", F.shiftright("committed_offset", OFFSET_BUCKET_BITS)))
     above = (pairs.join(buckets, ["topic", "partition"])
              .filter(F.col("_bucket") > F.col("_cbucket"))
              .groupBy("group_id", "topic", "partition").agg(F.sum("_n").alias("_above")))
-    edge = (join_small(ids, pairs.select("group_id", "topic", "partition", "committed_offset",
-                                         F.col("_cbucket").alias("_bucket")),
-                       ["topic", "partition", "_bucket"])
+    edge = (ids.join(pairs.select("group_id", "topic", "partition", "committed_offset",
+                                  F.col("_cbucket").alias("_bucket")), ["topic", "partition", "_bucket"])
             .filter(F.col("offset") >= F.col("committed_offset"))
             .groupBy("group_id", "topic", "partition").agg(F.count(F.lit(1)).alias("_edge")))
     out = (pairs.join(above, ["group_id", "topic", "partition"], "left")
@@ -78,14 +78,15 @@ def resume_from_commits(records: DataFrame, commits: DataFrame,
     """Records ``group`` must still read: offsets at or above its current commit.
 
     A partition the group never committed starts at its first record.  The
-    commit points (one per partition) are broadcast after a size check and
-    the offset filter runs where the records are.
+    commit points, one per partition, become plain conditions, so the scan skips
+    what the group has read.
     """
     starts = (committed_offsets(commits.filter(F.col("group_id") == group))
               .select("topic", "partition", F.col("committed_offset").alias("_start")))
-    joined = join_small(records, starts, ["topic", "partition"], "left")
-    kept = joined.filter(F.col("_start").isNull() | (F.col("offset") >= F.col("_start")))
-    return distinct_records(kept.select(*RECORD_COLUMNS))
+    for s in starts.collect():
+        records = records.filter((F.col("topic") != s["topic"]) | (F.col("partition") != s["partition"])
+                                 | (F.col("offset") >= s["_start"]))
+    return distinct_records(records.select(*RECORD_COLUMNS))
 
 
 def partition_skew(records: DataFrame) -> DataFrame:

@@ -28,6 +28,8 @@ def _path(data_dir: str, table: str) -> str:
 def _utc(spark: SparkSession) -> None:
     # Every time in the tables is UTC; day and hour boundaries are taken in UTC.
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # An object that repeats a field name is still valid JSON; its last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,12 +130,12 @@ def keyed_rounds_topic(spark: SparkSession, data_dir: str, partitions: int = 6)
 def publish_netwin_totals(spark: SparkSession, data_dir: str, prefix: str = "netwin") -> DataFrame:
     """Totals served from the key-value table: ``<prefix>:<key>`` -> bare number."""
     from roundhouse.functions.keys import kv_key
-    from roundhouse.sinks.kv import write_kv_table
+    from roundhouse.sinks.kv import read_kv_table, write_kv_table
     totals = netwin.player_game_netwin(records(spark, data_dir))
     entries = encode.encode_scalar(totals, kv_key(prefix, F.col("player_game_key")), "net_win")
     path = work_dir(spark, "netwin-kv")
     write_kv_table(entries, path)
-    return spark.read.parquet(path)
+    return read_kv_table(spark, path)
 
 
 # --- offsets, lag and pipeline health ----------------------------------------
@@ -323,10 +325,10 @@ def anonymized_round_export(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- the key-value risk store --------------------------------------------------
 
 def _kv_folder(spark: SparkSession, entries: DataFrame, name: str) -> DataFrame:
-    from roundhouse.sinks.kv import write_kv_table
+    from roundhouse.sinks.kv import read_kv_table, write_kv_table
     path = work_dir(spark, name)
     write_kv_table(entries, path)
-    return spark.read.parquet(path)
+    return read_kv_table(spark, path)
 
 
 def risk_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -380,7 +382,7 @@ def blocked_player_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_topics(spark: SparkSession, data_dir: str, topics: list[str] | None = None) -> DataFrame:
     """Records of the listed topics through one reader."""
-    return _read_topics(records(spark, data_dir), topics or ["slot_rounds"])
+    return _read_topics(records(spark, data_dir), ["slot_rounds"] if topics is None else topics)
 
 
 def route_records(spark: SparkSession, data_dir: str, template: str = "${topic}",
@@ -393,7 +395,8 @@ def route_records(spark: SparkSession, data_dir: str, template: str = "${topic}"
     path = work_dir(spark, "routed")
     routed.write.partitionBy("target").parquet(path)
     back = spark.read.parquet(path)
-    return back.select("topic", "partition", "offset", "target")
+    # Folder names are text, also those that look like numbers.
+    return back.select("topic", "partition", "offset", F.col("target").cast("string").alias("target"))
 
 
 # --- approximate reports ---------------------------------------------------------

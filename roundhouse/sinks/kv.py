@@ -4,13 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roundhouse.sources.topics import is_folder
 
-def write_kv_table(entries: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Store ``key, value[, expires_at]`` entries as a parquet table (one row per key)."""
-    entries.write.mode(mode).parquet(path)
+
+def write_kv_table(entries: DataFrame, path: str) -> None:
+    """Set the entries of each ``key`` in a parquet store, in string or hash layout.
+
+    Each call adds one numbered write.  It replaces the keys it carries and
+    leaves every other key as it is.
+    """
+    spark = entries.sparkSession
+    last = spark.read.parquet(path).agg(F.max("write")).first()[0] if is_folder(spark, path) else None
+    entries.write.parquet(f"{path}/write={0 if last is None else last + 1}")
+
+
+def read_kv_table(spark: SparkSession, path: str) -> DataFrame:
+    """The store's contents: each key's rows from the last write that carries it."""
+    rows = spark.read.option("mergeSchema", "true").parquet(path)
+    latest = rows.groupBy("key").agg(F.max("write").alias("write"))
+    return rows.join(latest, ["key", "write"]).drop("write")
 
 
 def write_kv_store(entries: DataFrame, client_factory: Callable[[], object],

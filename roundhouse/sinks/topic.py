@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roundhouse.schemas import RECORD_COLUMNS
+from roundhouse.sources.topics import is_folder
 
 DEFAULT_PARTITIONS = 6
 
@@ -31,7 +32,15 @@ def to_records(kv: DataFrame, topic: str, partitions: int = DEFAULT_PARTITIONS,
 
 
 def write_topic_folder(records: DataFrame, path: str, mode: str = "append") -> None:
-    """Append records to a topic folder (parquet, one sub-folder per partition)."""
+    """Append records to a topic folder (parquet, one sub-folder per partition).
+
+    Offsets go on after the last one that each partition holds.
+    """
+    spark = records.sparkSession
+    if mode == "append" and is_folder(spark, path):
+        last = spark.read.parquet(path).groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_next"))
+        records = records.join(F.broadcast(last), ["topic", "partition"], "left").withColumn(
+            "offset", F.col("offset") + F.coalesce("_next", F.lit(0)))
     records.select(*RECORD_COLUMNS).write.mode(mode).partitionBy("partition").parquet(path)
 
 

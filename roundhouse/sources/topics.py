@@ -16,21 +16,20 @@ from pyspark.sql import functions as F
 from roundhouse.schemas import RECORD_COLUMNS, RECORD_ID, RECORD_SCHEMA
 
 
-def read_records(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+# Setting: the number of partitions to deal scanned records out to.
+SCAN_PARTITIONS = "spark.roundhouse.scanPartitions"
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of a topic stored as parquet records (all offsets, i.e. from earliest).
 
-    With ``spread``, a scan that yields fewer splits than the cluster has
-    cores (a small table in one parquet row group, which cannot be split) is
-    spread round-robin over all cores, because decoding JSON is the costly
-    step.  A large table already has far more splits than cores and is left
-    as it is.
+    Decoding JSON is the costly step, and a table in one parquet row group is read
+    by one task.  Where that is so, set ``spark.roundhouse.scanPartitions`` to deal
+    the records out to more; unset, they stay where they are read.
     """
     df = spark.read.schema(RECORD_SCHEMA).parquet(path).select(*RECORD_COLUMNS)
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    partitions = spark.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_records_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
@@ -43,7 +42,7 @@ def read_records_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if glob is None and not _is_dir(spark, path):
+    if glob is None and not is_folder(spark, path):
         path, glob = os.path.dirname(path.rstrip("/")), os.path.basename(path.rstrip("/"))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -95,7 +94,7 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.distinct()
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
+def is_folder(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -7,18 +7,20 @@ its own progress, and a failure in one stops only that one.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 
 def fan_out(sinks: dict[str, Callable[[], object]]) -> dict[str, str]:
-    """Run every sink job; return each one's outcome (``ok`` or the error text).
+    """Run all sink jobs at the same time; return each one's outcome (``ok`` or the error text).
 
     A failing sink is reported and the others still run to completion.
     """
-    outcome = {}
-    for name, start in sinks.items():
+    def outcome(start: Callable[[], object]) -> str:
         try:
             start()
-            outcome[name] = "ok"
         except Exception as exc:
-            outcome[name] = f"failed: {type(exc).__name__}: {str(exc)[:200]}"
-    return outcome
+            return f"failed: {type(exc).__name__}: {exc}"
+        return "ok"
+
+    with ThreadPoolExecutor(max(1, len(sinks))) as pool:
+        return dict(zip(sinks, pool.map(outcome, sinks.values())))
