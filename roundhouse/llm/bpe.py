@@ -6,7 +6,7 @@ digits and runs of other characters are encoded apart.  Text between white
 space is therefore encoded on its own, and each distinct piece of a batch once.
 
 Long text without white space is encoded by tree concatenation: its halves are
-encoded apart, down to short leaves, and joined by encoding a window around the
+encoded apart on several threads, down to short leaves, and joined by encoding a window around the
 join again, which grows until its outermost tokens equal those found before.
 Such a join is exact: a token sequence is the encoding of its text if and only
 if each pair of neighbours is the encoding of the pair's text.
@@ -18,6 +18,7 @@ import itertools
 import json
 import re
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import lru_cache
 
 import numpy as np
@@ -42,7 +43,7 @@ _MARK = " \x00 "  # between pieces; never in a plain piece
 class WordEndBpe:
     """Encoder and decoder for one tokenizer file."""
 
-    def __init__(self, path: str, leaf_bytes: int = 2048):
+    def __init__(self, path: str, leaf_bytes: int = 2048, threads: int = 4):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         model = spec["model"]
@@ -52,7 +53,7 @@ class WordEndBpe:
         self.library.no_truncation()
         self.library.no_padding()
         self.special = [t["content"] for t in spec["added_tokens"]]
-        self.leaf_bytes = leaf_bytes
+        self.leaf_bytes, self.threads = leaf_bytes, threads
         vocab = model["vocab"]
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         byte_of = _byte_characters()
@@ -75,10 +76,14 @@ class WordEndBpe:
 
     def tree(self, raw: bytes) -> list[int]:
         """Ranks for one long piece (with its word-end mark, if it has its end)."""
-        if len(raw) <= self.leaf_bytes:
-            return self._piece(raw)
-        half = len(raw) // 2
-        return self.join(self.tree(raw[:half]), self.tree(raw[half:]))
+        parts = [raw]
+        while len(parts[0]) > self.leaf_bytes:
+            parts = [p for whole in parts for p in (whole[:(len(whole) + 1) // 2], whole[(len(whole) + 1) // 2:])]
+        with ThreadPoolExecutor(self.threads) as pool:
+            done = list(pool.map(self._piece, parts))
+            while len(done) > 1:
+                done = list(pool.map(self.join, done[::2], done[1::2]))
+        return done[0]
 
     def join(self, left: list[int], right: list[int]) -> list[int]:
         """The encoding of two neighbouring stretches from their own encodings."""
