@@ -106,14 +106,16 @@ def earliest_per_round(rounds: DataFrame, key: str = "round_id",
             .select(key, *[F.col("_first").getField(c).alias(c) for c in order + rest]))
 
 
-def settled_rounds(records: DataFrame, keep_arrival: bool = False) -> DataFrame:
+def settled_rounds(records: DataFrame, keep_arrival: bool = False,
+                   columns: list[str] = LEDGER_COLUMN_NAMES) -> DataFrame:
     """Conformed ledger rows reduced to one per round id (the earliest record).
 
     Redelivered rounds count once.  With ``keep_arrival`` the winning record's
-    ``timestamp, partition, offset`` are kept.
+    ``timestamp, partition, offset`` are kept.  Only ``round_id`` and ``columns``
+    travel through the shuffle.
     """
+    columns = ["round_id", *[c for c in columns if c != "round_id"]]
     rows = (ledger_checked(records).filter(F.col("error").isNull())
-            .select(*ARRIVAL_ORDER, *LEDGER_COLUMN_NAMES))
+            .select(*ARRIVAL_ORDER, *columns))
     out = earliest_per_round(rows)
-    cols = LEDGER_COLUMN_NAMES + (ARRIVAL_ORDER if keep_arrival else [])
-    return out.select(*cols)
+    return out.select(*columns, *(ARRIVAL_ORDER if keep_arrival else []))

@@ -144,7 +144,7 @@ def blocked_player_activity(writes: DataFrame, records: DataFrame) -> DataFrame:
     A plain join: Spark broadcasts a small list and splits a hot player's rounds.
     """
     blocked = blocked_players(writes)
-    rounds = settled_rounds(records).select("player_id", "round_time", "bet_amount")
+    rounds = settled_rounds(records, columns=["player_id", "round_time", "bet_amount"])
     joined = rounds.join(blocked, "player_id")
     after = joined.filter(F.col("round_time").cast("timestamp") > F.col("flagged_at"))
     return after.groupBy("player_id").agg(

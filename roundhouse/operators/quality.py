@@ -39,9 +39,9 @@ def duplicate_deliveries(records: DataFrame) -> DataFrame:
     """Keys held by two or more distinct records, with copy counts and whether values match.
 
     Rows read twice (same topic, partition, offset) are one record.  Values are
-    compared through their min and max, so no value list is gathered per key.
+    compared through the min and max of their SHA-256, so only digests move.
     """
-    rows = records.filter(F.col("key").isNotNull())
+    rows = records.filter(F.col("key").isNotNull()).withColumn("value", F.sha2("value", 256))
     out = rows.groupBy(F.col("key").cast("string").alias("round_key")).agg(
         F.count_distinct("topic", "partition", "offset").alias("copies"),
         F.min("timestamp").alias("first_timestamp"),

@@ -42,8 +42,10 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(_path(data_dir, name))
 
 
-def settled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return conform.settled_rounds(records(spark, data_dir))
+def settled(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Settled rounds with the named columns, or all of them."""
+    rounds = records(spark, data_dir)
+    return conform.settled_rounds(rounds, columns=list(columns)) if columns else conform.settled_rounds(rounds)
 
 
 # --- decoding and validation -------------------------------------------------
@@ -248,22 +250,22 @@ def ingest_ledger_to_topic(spark: SparkSession, data_dir: str, topic: str = "slo
 
 def rtp_by_game(spark: SparkSession, data_dir: str, target: float = 0.96) -> DataFrame:
     """Return to player and drift per game."""
-    return reports.rtp(settled(spark, data_dir), ["game_code"], target)
+    return reports.rtp(settled(spark, data_dir, "game_code", "bet_amount", "net_win"), ["game_code"], target)
 
 
 def rtp_by_agent(spark: SparkSession, data_dir: str, target: float = 0.96) -> DataFrame:
     """Return to player and drift per agent."""
-    return reports.rtp(settled(spark, data_dir), ["agent_id"], target)
+    return reports.rtp(settled(spark, data_dir, "agent_id", "bet_amount", "net_win"), ["agent_id"], target)
 
 
 def rtp_by_player(spark: SparkSession, data_dir: str, target: float = 0.96) -> DataFrame:
     """Return to player and drift per player."""
-    return reports.rtp(settled(spark, data_dir), ["player_id"], target)
+    return reports.rtp(settled(spark, data_dir, "player_id", "bet_amount", "net_win"), ["player_id"], target)
 
 
 def rtp_hourly_by_game(spark: SparkSession, data_dir: str, target: float = 0.96) -> DataFrame:
     """Return to player and drift per game and hour of settlement."""
-    return reports.rtp_hourly(settled(spark, data_dir), target)
+    return reports.rtp_hourly(settled(spark, data_dir, "game_code", "bet_amount", "net_win", "round_time"), target)
 
 
 def payout_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -403,12 +405,12 @@ def route_records(spark: SparkSession, data_dir: str, template: str = "${topic}"
 
 def distinct_players_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct players per game and day."""
-    return sketches.distinct_players(settled(spark, data_dir))
+    return sketches.distinct_players(settled(spark, data_dir, "game_code", "player_id", "round_time"))
 
 
 def bet_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated stake quantiles per game."""
-    return sketches.bet_quantiles(settled(spark, data_dir))
+    return sketches.bet_quantiles(settled(spark, data_dir, "game_code", "bet_amount"))
 
 
 def state_key_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
