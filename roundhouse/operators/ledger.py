@@ -38,8 +38,12 @@ def ledger_new_rows(records: DataFrame, existing: DataFrame) -> DataFrame:
 
 def key_conflicts(records: DataFrame, existing: DataFrame) -> DataFrame:
     """Round ids a plain insert would reject: already in the ledger, or on several records."""
-    counts = conformed_records(records).groupBy(LEDGER_KEY).agg(
-        F.count(F.lit(1)).alias("records"))
+    return conflicting_keys(conformed_records(records), existing)
+
+
+def conflicting_keys(conformed: DataFrame, existing: DataFrame) -> DataFrame:
+    """As :func:`key_conflicts`, for conformed records."""
+    counts = conformed.groupBy(LEDGER_KEY).agg(F.count(F.lit(1)).alias("records"))
     known = existing.select(LEDGER_KEY).withColumn("in_ledger", F.lit(True))
     out = counts.join(known, LEDGER_KEY, "left").withColumn(
         "in_ledger", F.coalesce("in_ledger", F.lit(False)))

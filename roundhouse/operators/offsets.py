@@ -6,7 +6,7 @@ identified by ``(topic, partition, offset)``; a row read twice counts once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roundhouse.operators.ordered import running_sum
@@ -115,3 +115,32 @@ def throughput(records: DataFrame, every_seconds: int = 1) -> DataFrame:
     out = running_sum(per, "_all", ["second_start"], "records", "running_total",
                       F.date_trunc("day", "second_start"))
     return out.select("second_start", "records", F.col("running_total").cast("bigint"))
+
+
+def delivery_delay(records: DataFrame, commits: DataFrame, block: int = 10_000) -> DataFrame:
+    """Per group, topic and hour: how long records waited until the group had committed them.
+
+    A record is delivered by the earliest commit beyond its offset, which is a
+    minimum over all commits further on.  It is taken within blocks of offsets
+    and carried from block to block, so no task holds a whole partition.
+    """
+    place = ["group_id", "topic", "partition"]
+    groups = commits.select("group_id", "topic").distinct()
+    waiting = distinct_records(records.select("topic", "partition", "offset", "timestamp")).join(groups, "topic").select(
+        *place, F.col("offset").alias("at"), "timestamp", F.lit(None).cast("timestamp").alias("commit_time"))
+    done = commits.select(*place, F.col("committed_offset").alias("at"), F.lit(None).cast("timestamp").alias("timestamp"),
+                          "commit_time").filter(F.col("commit_time").isNotNull())
+    rows = waiting.unionByName(done).withColumn("block", F.floor(F.col("at") / block))
+    further = Window.partitionBy(*place).orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy(*place, "block").agg(F.min("commit_time").alias("first")).select(
+        *place, "block", F.min("first").over(further).alias("further"))
+    # A commit at a record's own offset has not delivered it, so it comes after the record.
+    inside = Window.partitionBy(*place, "block").orderBy(
+        F.desc("at"), F.col("commit_time").isNotNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    delivered = rows.join(blocks, [*place, "block"]).withColumn(
+        "delivered", F.least("further", F.min("commit_time").over(inside)))
+    delay = (F.unix_micros("delivered") - F.unix_micros("timestamp")) / 1e6
+    return (delivered.filter(F.col("timestamp").isNotNull())
+            .groupBy("group_id", "topic", F.date_trunc("hour", "timestamp").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("records"), F.count_if(F.col("delivered").isNull()).alias("undelivered"),
+                 F.avg(delay).alias("avg_delay_seconds"), F.max(delay).alias("max_delay_seconds")))

@@ -16,23 +16,29 @@ from pyspark.sql import functions as F
 
 def running_sum(df: DataFrame, key: str, order: list[str], value: str, out: str,
                 bucket: Column) -> DataFrame:
-    """Add ``out`` = cumulative sum of ``value`` per ``key`` in ``order`` (inclusive).
+    """Add ``out`` = cumulative sum of ``value`` per ``key`` in ``order`` (inclusive)."""
+    return running_sums(df, [key], order, {out: value}, bucket)
+
+
+def running_sums(df: DataFrame, keys: list[str], order: list[str], sums: dict[str, str],
+                 bucket: Column) -> DataFrame:
+    """Add a cumulative sum per ``keys`` in ``order`` (inclusive) for each ``{new column: value}``.
 
     ``bucket`` must not decrease along ``order`` within a key (e.g. the minute
     prefix of a time column).  Work per task is bounded by a bucket's rows.
     """
     b = df.withColumn("_bucket", bucket)
-    per_bucket = b.groupBy(key, "_bucket").agg(F.sum(value).alias("_bucket_sum"))
-    before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(
+    per_bucket = b.groupBy(*keys, "_bucket").agg(*[F.sum(v).alias(f"_in_{o}") for o, v in sums.items()])
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
-        key, "_bucket",
-        F.coalesce(F.sum("_bucket_sum").over(before), F.lit(0)).alias("_bucket_offset"))
-    inside = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(
+        *keys, "_bucket",
+        *[F.coalesce(F.sum(f"_in_{o}").over(before), F.lit(0)).alias(f"_before_{o}") for o in sums])
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    return (b.join(offsets, [key, "_bucket"])
-            .withColumn(out, F.col("_bucket_offset") + F.sum(value).over(inside))
-            .drop("_bucket", "_bucket_offset"))
+    return (b.join(offsets, [*keys, "_bucket"])
+            .withColumns({o: F.col(f"_before_{o}") + F.sum(v).over(inside) for o, v in sums.items()})
+            .drop("_bucket", *[f"_before_{o}" for o in sums]))
 
 
 def session_starts(df: DataFrame, key: str, ts: str, gap_seconds: int,

@@ -1,7 +1,7 @@
 """Approximate reports with bounded memory per task.
 
 HyperLogLog++ (``approx_count_distinct``) and the Greenwald-Khanna quantile
-summary (``percentile_approx``) both merge partial states across tasks, so
+summary (``percentile_approx``) and frequent items (``approx_top_k``) all merge partial states across tasks, so
 they run on every micro-batch of a stream as cheaply as on a table.
 """
 
@@ -44,15 +44,16 @@ def state_keys(records: DataFrame) -> DataFrame:
                      .alias("keys_estimate"))
 
 
-def heavy_hitters(records: DataFrame, support: float = 0.01) -> DataFrame:
+def heavy_hitters(records: DataFrame, support: float = 0.01, tracked: int = 20_000) -> DataFrame:
     """Keys carrying at least ``support`` of the records.
 
-    Counts are exact: a hash aggregate with partial counts per task holds one
-    counter per key and spills when memory runs short, so memory per task is
-    bounded; only keys above the support threshold are returned.
+    A frequent-items sketch keeps at most ``tracked`` counters a task, however
+    many keys there are.  It never counts a key too low, so none is missed, and
+    too high by about 4 / ``tracked`` of all records at most.
     """
-    keyed = keyed_rounds(records)
-    total = keyed.agg(F.count(F.lit(1))).scalar()
-    counts = keyed.groupBy("player_game_key").agg(F.count(F.lit(1)).alias("_n"))
-    return (counts.filter(F.col("_n") >= F.lit(support) * total)
-            .select("player_game_key", F.col("_n").cast("double").alias("records_estimate")))
+    found = keyed_rounds(records).agg(
+        F.count(F.lit(1)).alias("_total"),
+        F.expr(f"approx_top_k(player_game_key, {int(1 / support) + 1}, {int(tracked)})").alias("_top"))
+    return (found.select("_total", F.inline("_top"))
+            .filter(F.col("count") >= F.lit(support) * F.col("_total"))
+            .select(F.col("item").alias("player_game_key"), F.col("count").cast("double").alias("records_estimate")))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roundhouse.operators import (
-    conform, decode, encode, kv, ledger, netwin, offsets, quality, reports, sketches, transforms)
+    alerts, conform, decode, encode, kv, ledger, netwin, offsets, quality, reports, sketches, transforms)
 from roundhouse.schemas import RECORD_COLUMNS, ROUND_FIELDS
 from roundhouse.session import work_dir
 from roundhouse.sinks import topic as topic_sink
@@ -81,8 +81,10 @@ def conform_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records the ledger cannot take, unchanged, with their first error."""
-    return conform.ledger_dead_letters(records(spark, data_dir))
+    """Records the ledger cannot take, unchanged, with their first error, written to a folder of their own."""
+    path = work_dir(spark, "dead-letters")
+    conform.ledger_dead_letters(records(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # --- net-win totals -----------------------------------------------------------
@@ -164,6 +166,11 @@ def resume_from_commits(spark: SparkSession, data_dir: str,
                                        table(spark, data_dir, "offset_commits"), group)
 
 
+def delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long records waited for each group's commit, hour by hour."""
+    return offsets.delivery_delay(records(spark, data_dir), table(spark, data_dir, "offset_commits"))
+
+
 def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, distinct keys, null keys and share per partition."""
     return offsets.partition_skew(records(spark, data_dir))
@@ -324,6 +331,26 @@ def anonymized_round_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.anonymized_export(settled(spark, data_dir))
 
 
+def agent_rtp_drift_alerts(spark: SparkSession, data_dir: str, target: float = 0.96, band: float = 0.2,
+                           min_hours: int = 3) -> DataFrame:
+    """Agents whose hourly return to player left the band for several hours in a row."""
+    rounds = settled(spark, data_dir, "agent_id", "bet_amount", "net_win", "round_time")
+    return alerts.agent_rtp_drift(rounds, target, band, min_hours)
+
+
+def loss_limit_breaches(spark: SparkSession, data_dir: str, limit: float = 100) -> DataFrame:
+    """Where each player's loss of a day first reached the limit."""
+    rounds = settled(spark, data_dir, "player_id", "bet_amount", "net_win", "round_time")
+    return alerts.loss_limit_breaches(rounds, limit)
+
+
+def settlement_adjustments(spark: SparkSession, data_dir: str, close_after_hours: int = 6) -> DataFrame:
+    """Agents' closed days corrected for rounds that arrived late."""
+    rounds = conform.settled_rounds(records(spark, data_dir), keep_arrival=True,
+                                    columns=["agent_id", "bet_amount", "net_win", "round_time"])
+    return alerts.settlement_adjustments(rounds, close_after_hours)
+
+
 # --- the key-value risk store --------------------------------------------------
 
 def _kv_folder(spark: SparkSession, entries: DataFrame, name: str) -> DataFrame:

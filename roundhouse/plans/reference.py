@@ -507,3 +507,60 @@ SELECT any_value(key) AS key, any_value(value) AS value, topic, "partition", "of
        any_value("timestamp") AS "timestamp"
 FROM round_messages WHERE topic IN ('slot_rounds') GROUP BY topic, "partition", "offset"
 """
+
+AGENT_RTP_DRIFT_ALERTS = CHECKED + """
+, hours AS (
+  SELECT agent_id, date_trunc('hour', round_time) AS hour, count(*) AS n, sum(bet_amount) AS bet, sum(net_win) AS won
+  FROM settled GROUP BY 1, 2
+), runs AS (
+  SELECT *, hour - to_hours(row_number() OVER (PARTITION BY agent_id ORDER BY hour)) AS run FROM hours
+  WHERE (bet > 0 AND (won > 1.16 * bet OR won < 0.76 * bet)) OR (bet < 0 AND (won < 1.16 * bet OR won > 0.76 * bet))
+)
+SELECT agent_id, min(hour) AS first_hour, max(hour) AS last_hour, count(*) AS hours,
+       CAST(sum(n) AS BIGINT) AS rounds, CAST(sum(bet) AS DECIMAL(38,2)) AS total_bet,
+       CAST(sum(won) AS DECIMAL(38,2)) AS total_payout,
+       CAST(sum(won) AS DOUBLE) / nullif(CAST(sum(bet) AS DOUBLE), 0) AS rtp, rtp - 0.96 AS drift
+FROM runs GROUP BY agent_id, run HAVING count(*) >= 3
+"""
+
+LOSS_LIMIT_BREACHES = CHECKED + """
+, played AS (
+  SELECT *, CAST(round_time AS DATE) AS day, sum(bet_amount - net_win) OVER upto AS loss,
+         count(*) OVER rest AS later_rounds, coalesce(sum(bet_amount) OVER rest, 0) AS later_bet
+  FROM settled
+  WINDOW upto AS (PARTITION BY player_id, CAST(round_time AS DATE) ORDER BY round_time, round_id
+                  ROWS UNBOUNDED PRECEDING),
+         rest AS (PARTITION BY player_id, CAST(round_time AS DATE) ORDER BY round_time, round_id
+                  ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+)
+SELECT player_id, day, round_id, round_time, loss, later_rounds, later_bet FROM played WHERE loss >= 100
+QUALIFY row_number() OVER (PARTITION BY player_id, day ORDER BY round_time, round_id) = 1
+"""
+
+SETTLEMENT_ADJUSTMENTS = CHECKED + """
+, timed AS (
+  SELECT agent_id, CAST(round_time AS DATE) AS day, bet_amount - net_win AS result, ts,
+         ts >= CAST(CAST(round_time AS DATE) + INTERVAL 30 HOURS AS TIMESTAMPTZ) AS late
+  FROM settled
+)
+SELECT agent_id, day, coalesce(sum(result) FILTER (NOT late), 0) AS closed_result,
+       count(*) FILTER (late) AS late_rounds, sum(result) FILTER (late) AS adjustment,
+       sum(result) AS final_result, max(ts) FILTER (late) AS last_arrival
+FROM timed GROUP BY 1, 2 HAVING bool_or(late)
+"""
+
+DELIVERY_DELAY = """
+WITH rec AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" AS ts FROM round_messages),
+waited AS (
+  SELECT g.group_id, r.topic, r."partition", r."offset", r.ts, min(c.commit_time) AS delivered
+  FROM rec r JOIN (SELECT DISTINCT group_id, topic FROM offset_commits) g USING (topic)
+  LEFT JOIN offset_commits c ON c.group_id = g.group_id AND c.topic = r.topic
+       AND c."partition" = r."partition" AND c.committed_offset > r."offset"
+  GROUP BY ALL
+)
+SELECT group_id, topic, date_trunc('hour', ts) AS hour, count(*) AS records,
+       count(*) - count(delivered) AS undelivered,
+       avg(epoch_us(delivered) - epoch_us(ts)) / 1e6 AS avg_delay_seconds,
+       max(epoch_us(delivered) - epoch_us(ts)) / 1e6 AS max_delay_seconds
+FROM waited GROUP BY 1, 2, 3
+"""

@@ -80,6 +80,11 @@ def read_topics(records: DataFrame, topics: list[str]) -> DataFrame:
     return distinct_records(records.filter(F.col("topic").isin(list(topics))))
 
 
+def record_stream(spark: SparkSession, source: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of records: ``source`` itself (e.g. from :func:`read_topic`), or its folder read as one."""
+    return source if isinstance(source, DataFrame) else read_records_stream(spark, source, max_files_per_trigger)
+
+
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per record ``(topic, partition, offset)``; copies of a row collapse.
 

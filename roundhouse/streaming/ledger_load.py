@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roundhouse.operators.conform import ledger_checked, split_dead_letters
-from roundhouse.operators.ledger import check_no_conflicts, new_rows
-from roundhouse.schemas import LEDGER_COLUMN_NAMES, RECORD_ID
+from roundhouse.operators.ledger import check_no_conflicts, conflicting_keys, new_rows, with_defaults
+from roundhouse.operators.redrive import redriven_rows, repair
+from roundhouse.schemas import LEDGER_COLUMN_NAMES, RECORD_COLUMNS, RECORD_ID
 from roundhouse.sinks.table import append_parquet, table_exists
-from roundhouse.sources.topics import read_records_stream
+from roundhouse.sources.topics import record_stream
 
 
 def with_retries(step: Callable[[], None], retries: int = 10, backoff_ms: int = 3000) -> None:
@@ -35,48 +36,57 @@ def with_retries(step: Callable[[], None], retries: int = 10, backoff_ms: int =
             time.sleep(backoff_ms / 1000.0)
 
 
-def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str,
+def read_parquet_table(spark: SparkSession, table: str) -> DataFrame:
+    """The ledger as it is now; it must exist."""
+    if not table_exists(spark, table):
+        raise FileNotFoundError(f"ledger table {table} does not exist; it is never created")
+    return spark.read.parquet(table)
+
+
+def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str,
                dead_letter_dir: str, strict: bool = False, retries: int = 10,
-               backoff_ms: int = 3000,
+               backoff_ms: int = 3000, defaults: dict | None = None,
+               read: Callable[[SparkSession, str], DataFrame] = read_parquet_table,
                append: Callable[[DataFrame, str], None] = append_parquet) -> None:
-    """Load one micro-batch of records into the ledger."""
+    """Load one micro-batch of records into the ledger.
+
+    With ``strict``, a round id that is known or comes twice raises before
+    anything of the batch is written, and is not retried.  ``defaults`` fills
+    columns that the table has and rounds do not.
+    """
     checked = ledger_checked(batch).persist()
     try:
         good, dead = split_dead_letters(checked)
-        dead.dropDuplicates(RECORD_ID).write.mode("overwrite").parquet(
-            f"{dead_letter_dir}/batch_id={batch_id}")
         conformed = good.select(*RECORD_ID, "timestamp", *LEDGER_COLUMN_NAMES).dropDuplicates(
             RECORD_ID)
+        if strict:
+            check_no_conflicts(conflicting_keys(conformed, read(spark, table)))
+        dead.dropDuplicates(RECORD_ID).write.mode("overwrite").parquet(
+            f"{dead_letter_dir}/batch_id={batch_id}")
 
         def write() -> None:
-            existing = spark.read.parquet(table_path)
-            if strict:
-                check_no_conflicts(key_conflicts_of(conformed, existing))
-            append(new_rows(conformed, existing), table_path)
+            existing = read(spark, table)
+            append(with_defaults(new_rows(conformed, existing), existing, defaults or {}), table)
 
         with_retries(write, retries, backoff_ms)
     finally:
         checked.unpersist()
 
 
-def key_conflicts_of(conformed: DataFrame, existing: DataFrame) -> DataFrame:
-    counts = conformed.groupBy("round_id").agg(F.count(F.lit(1)).alias("records"))
-    known = existing.select("round_id").withColumn("in_ledger", F.lit(True))
-    out = counts.join(known, "round_id", "left").withColumn(
-        "in_ledger", F.coalesce("in_ledger", F.lit(False)))
-    return out.filter(F.col("in_ledger") | (F.col("records") > 1))
-
-
-def run_ledger_load(spark: SparkSession, source: str, table_path: str, dead_letter_dir: str,
+def run_ledger_load(spark: SparkSession, source: str | DataFrame, table: str, dead_letter_dir: str,
                     checkpoint_dir: str, max_files_per_trigger: int | None = None,
-                    strict: bool = False, available_now: bool = True):
-    """Start (or resume) the ledger job.  The table must already exist."""
-    if not table_exists(spark, table_path):
-        raise FileNotFoundError(f"ledger table {table_path} does not exist; it is never created")
-    records = read_records_stream(spark, source, max_files_per_trigger)
+                    available_now: bool = True, read: Callable[[SparkSession, str], DataFrame] = read_parquet_table,
+                    **load):
+    """Start (or resume) the ledger job.  The table must already exist.
+
+    ``read`` and ``append`` reach the table named ``table``: by default a Parquet
+    folder, or a database table by way of :func:`roundhouse.sinks.table.append_jdbc`.
+    Further arguments go to :func:`load_batch`.
+    """
+    read(spark, table)
+    records = record_stream(spark, source, max_files_per_trigger)
     writer = (records.writeStream
-              .foreachBatch(lambda b, i: load_batch(spark, b, i, table_path, dead_letter_dir,
-                                                    strict))
+              .foreachBatch(lambda b, i: load_batch(spark, b, i, table, dead_letter_dir, read=read, **load))
               .option("checkpointLocation", checkpoint_dir))
     if available_now:
         query = writer.trigger(availableNow=True).start()
@@ -85,3 +95,20 @@ def run_ledger_load(spark: SparkSession, source: str, table_path: str, dead_lett
     return writer.start()
 
 
+def redrive_dead_letters(spark: SparkSession, dead_letter_dir: str, table: str, result_dir: str,
+                         defaults: dict | None = None,
+                         read: Callable[[SparkSession, str], DataFrame] = read_parquet_table,
+                         append: Callable[[DataFrame, str], None] = append_parquet) -> DataFrame:
+    """Repair the ledger job's dead letters, add their rounds to the ledger and return the added rows.
+
+    ``<result_dir>/added`` holds the added rows with the error each record had,
+    ``<result_dir>/remaining`` the records that stay dead letters.
+    """
+    dead = spark.read.parquet(dead_letter_dir).select(*RECORD_COLUMNS, "error").dropDuplicates(RECORD_ID)
+    repaired, existing = repair(dead), read(spark, table)
+    redriven_rows(repaired, existing).write.parquet(f"{result_dir}/added")
+    (repaired.filter(F.col("error").isNotNull()).select(*RECORD_COLUMNS, F.col("reason").alias("error"))
+     .write.parquet(f"{result_dir}/remaining"))
+    added = spark.read.parquet(f"{result_dir}/added")
+    append(with_defaults(added, existing, defaults or {}), table)
+    return added

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from roundhouse.functions.keys import player_game_key
 from roundhouse.operators.decode import checked_rounds
 from roundhouse.schemas import RECORD_ID
-from roundhouse.sources.topics import read_records_stream
+from roundhouse.sources.topics import record_stream
 
 
 def keyed_stream(records: DataFrame, dedupe_records: bool = True) -> DataFrame:
@@ -32,11 +32,11 @@ def keyed_stream(records: DataFrame, dedupe_records: bool = True) -> DataFrame:
     return keyed
 
 
-def run_netwin_live(spark: SparkSession, source: str, changelog_dir: str, checkpoint_dir: str,
+def run_netwin_live(spark: SparkSession, source: str | DataFrame, changelog_dir: str, checkpoint_dir: str,
                     max_files_per_trigger: int | None = None, dedupe_records: bool = True,
                     available_now: bool = True):
     """Start (or resume) the totals stream; with ``available_now`` wait until it drains."""
-    records = read_records_stream(spark, source, max_files_per_trigger)
+    records = record_stream(spark, source, max_files_per_trigger)
     totals = keyed_stream(records, dedupe_records).groupBy("player_game_key").agg(
         F.sum("net_win").alias("net_win"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from roundhouse.functions.keys import kv_key
 from roundhouse.operators.kv import RISK_PREFIX, risk_records
 from roundhouse.schemas import RISK_FIELDS
-from roundhouse.sources.topics import read_records_stream
+from roundhouse.sources.topics import record_stream
 
 
 def _latest(rows: DataFrame, key: str) -> DataFrame:
@@ -24,11 +24,11 @@ def _latest(rows: DataFrame, key: str) -> DataFrame:
         F.col("w.value").alias("value"))
 
 
-def run_risk_feed_live(spark: SparkSession, source: str, store_dir: str, checkpoint_dir: str,
+def run_risk_feed_live(spark: SparkSession, source: str | DataFrame, store_dir: str, checkpoint_dir: str,
                        max_files_per_trigger: int | None = None, prefix: str = RISK_PREFIX,
                        fields: list[str] = RISK_FIELDS, available_now: bool = True):
     """Start (or resume) the risk-feed stream."""
-    records = read_records_stream(spark, source, max_files_per_trigger)
+    records = record_stream(spark, source, max_files_per_trigger)
     rows = risk_records(records, fields, dedupe=False).select(
         kv_key(prefix, F.col("_key")).alias("key"), "partition", "offset",
         F.col("_json").alias("value"))
