@@ -138,9 +138,18 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 
 def vocabulary(counts: DataFrame, texts: int, frequent: int = 50_000, symbols: int = 4_000) -> Vocabulary:
-    """Totals and the ``frequent`` most frequent words; ties go by the word."""
+    """Totals and the ``frequent`` most frequent words; ties go by the word.
+
+    Words are first counted by the size of their count, in narrow bands.  Only
+    bands that the frequent words reach are sorted, so the candidates that
+    partitions send to the driver stay few however many partitions there are.
+    """
     total = counts.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("distinct")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(frequent).toPandas()
+    band = F.floor(F.log2("n") * 64)
+    bands = counts.groupBy(band.alias("band")).agg(F.count(F.lit(1)).alias("words")).toPandas().sort_values("band", ascending=False)
+    reached = bands["band"][bands["words"].cumsum() >= frequent]
+    lowest = int(reached.iloc[0]) if len(reached) else 0
+    top = counts.where(band >= lowest).orderBy(F.desc("n"), "word").limit(frequent).toPandas()
     return Vocabulary(pa.array(top["word"], pa.string()), top["n"].to_numpy(np.int64), min(symbols, len(top)),
                       (total["n"] or 0) + texts, total["distinct"] + (texts > 0), texts)
 

@@ -333,3 +333,14 @@ def test_empty_tables(spark, tokenizer):
     assert packing.pack_documents(docs, tokenizer).count() == 0
     assert language_model.score_texts(docs, docs).count() == 0
     assert bpe.encode_documents(docs, tokenizer).count() == 0
+
+
+def test_frequent_words_are_the_most_frequent_with_ties_by_word(spark):
+    n = {f"w{i:03d}": 1 + 3000 // (1 + i // 3) for i in range(300)}
+    counts = spark.createDataFrame(list(n.items()), "word string, n long").repartition(7)
+    for frequent in (1, 10, 100, 299, 300, 1000):
+        found = language_model.vocabulary(counts, 5, frequent=frequent)
+        want = sorted(n, key=lambda w: (-n[w], w))[:frequent]
+        assert found.words.to_pylist() == want and found.counts.tolist() == [n[w] for w in want]
+    empty = language_model.vocabulary(counts.limit(0), 0)
+    assert len(empty.words) == 0 and empty.tokens == 0
