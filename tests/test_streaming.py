@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roundhouse.operators import kv, netwin
 from roundhouse.schemas import RECORD_COLUMNS
-from roundhouse.sources.topics import read_records
+from roundhouse.sources.topics import read_records, read_records_stream
 from roundhouse.streaming.ledger_load import run_ledger_load
 from roundhouse.streaming.netwin_live import compact_changelog, run_netwin_live
 from roundhouse.streaming.risk_live import run_risk_feed_live, store_contents
@@ -90,3 +90,14 @@ def test_ledger_load_never_creates_the_table(spark, topic_parts, tmp_path):
     with pytest.raises(FileNotFoundError):
         run_ledger_load(spark, folder, str(tmp_path / "missing"), str(tmp_path / "dead"),
                         str(tmp_path / "ckpt"))
+
+
+def test_live_jobs_take_a_record_frame(spark, topic_parts, tmp_path):
+    _, folder = topic_parts
+    src = _staged(folder, str(tmp_path), 1)
+    stream = read_records_stream(spark, src)
+    run_netwin_live(spark, stream, f"{tmp_path}/log", f"{tmp_path}/c1")
+    run_risk_feed_live(spark, stream, f"{tmp_path}/store", f"{tmp_path}/c2")
+    first = read_records(spark, src)
+    assert compact_changelog(spark, f"{tmp_path}/log").count() == netwin.player_game_netwin(first).count()
+    assert store_contents(spark, f"{tmp_path}/store").count() == kv.risk_feed(first).count()
