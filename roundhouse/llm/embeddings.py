@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .work import written
+from .work import least_hashed, written
 
 _SLACK = 1e-9  # covers rounding in the bounds; links themselves are checked exactly
 
@@ -138,7 +138,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, cell: in
     nodes = written(rows.where("embedding is not null").groupBy("embedding").agg(
         F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
     total = nodes.count()
-    some = nodes.orderBy(F.xxhash64("node")).limit(sample).select("embedding").toArrow()["embedding"].combine_chunks()
+    some = least_hashed(nodes, sample, total, "node").select("embedding").toArrow()["embedding"].combine_chunks()
     unit, size = unit_vectors(some)
     tree = build_tree(unit[size > 0], max(1, total // cell)) if (size > 0).any() else build_tree(np.eye(1), 1)
     shared = spark.sparkContext.broadcast(tree.centres)

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .work import text_slices, word_codes, written
+from .work import least_hashed, text_slices, word_codes, written
 
 
 @dataclass
@@ -156,7 +156,7 @@ def vocabulary(counts: DataFrame, texts: int, frequent: int = 50_000, symbols: i
 
 def train(texts: DataFrame, vocab: Vocabulary, states: int = 6, passes: int = 2, first_texts: int = 400,
           cut: int = 256) -> HiddenMarkovModel:
-    """Baum-Welch training on the column ``text`` of all rows.
+    """Baum-Welch training on the column ``text`` of all rows, told apart by ``doc_id``.
 
     A few rounds on ``first_texts`` texts only choose where to begin; each of the
     ``passes`` then counts over every text.  For training, texts are cut into
@@ -173,7 +173,7 @@ def train(texts: DataFrame, vocab: Vocabulary, states: int = 6, passes: int = 2,
         every = [np.arange(a, b, cut) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
         return np.append(np.concatenate([*every, np.empty(0, np.int64)]), offsets[-1]).astype(np.int64), own
 
-    some = texts.select("text").orderBy(F.xxhash64("text")).limit(first_texts).toPandas()["text"]
+    some = least_hashed(texts.select("doc_id", "text"), first_texts, vocab.texts).toPandas()["text"]
     if not len(some):
         return model
     first = sequences(pa.array(some, pa.string()))
@@ -209,7 +209,7 @@ def score_texts(docs: DataFrame, training: DataFrame, states: int = 6) -> DataFr
     whole model.  A null or empty text is its end alone.  Words outside the
     frequent ones meet their counts by a join, once per text and word.
     """
-    training = training.select("text")
+    training = training.select("doc_id", "text")
     counts = written(word_counts(training), "word-counts")
     vocab = vocabulary(counts, training.count())
     model = train(training, vocab, states)

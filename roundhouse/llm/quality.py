@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .work import text_slices, word_codes
+from .work import least_hashed, text_slices, word_codes
 
 STATISTICS = ("log_words", "word_bytes", "distinct_words", "repeated_words", "top_word", "upper", "digit", "stop",
               "symbol", "high", "line_words", "distinct_lines", "symbol_words", "wordless_words", "title_words")
@@ -155,6 +155,8 @@ def train(statistics: DataFrame, labels: DataFrame, label: str = "quality", samp
 
     ``labels`` has ``doc_id`` and the label column; rows with a null label do not count.
     """
-    rows = (statistics.join(labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna().distinct(), "doc_id")
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select("label", *STATISTICS).toPandas())
+    labels = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna().distinct()
+    chosen = least_hashed(labels, sample, labels.count())
+    rows = (statistics.join(F.broadcast(chosen), "doc_id").select("doc_id", "label", *STATISTICS).toPandas()
+            .sort_values(["doc_id", "label"]))
     return fit_rules(rows[list(STATISTICS)].to_numpy(float), rows["label"].to_numpy(float))

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .work import text_slices, word_codes
+from .work import least_hashed, text_slices, word_codes
 
 BUCKETS, WIDTHS, FILTERS, DIMENSIONS = 1 << 16, (1, 2, 3), 8, 12
 _EDGE = r"^[^\pL\pN]+|[^\pL\pN]+$"
@@ -202,8 +202,8 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample: int
                  pa.array([words[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())],
                 names=["doc_id", "lang", "label", "words"])
 
-    chosen = (labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna().distinct()
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
+    labels = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna().distinct()
+    chosen = least_hashed(labels, sample, labels.count())
     rows = (docs.select("doc_id", "text", F.col("lang").cast("string").alias("lang")).join(F.broadcast(chosen), "doc_id")
             .mapInArrow(buckets, "doc_id long, lang string, label int, words binary").toPandas()
             .sort_values("doc_id", ignore_index=True))

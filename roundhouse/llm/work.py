@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roundhouse.session import work_dir
 
@@ -22,6 +23,18 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def least_hashed(rows: DataFrame, size: int, total: int, column: str = "doc_id") -> DataFrame:
+    """The ``size`` rows whose ``column`` has the least hash, of about ``total`` rows.
+
+    Every partition sends its own best ``size`` rows to be merged.  Rows that can
+    hardly be among the least stay behind, so what is sent does not grow with the
+    number of partitions.
+    """
+    share = min(1.0, (1.2 * size + 1000) / max(total, 1))
+    last = min(int(share * 2 ** 64) - 2 ** 63, 2 ** 63 - 1)
+    return rows.where(F.xxhash64(column) <= last).orderBy(F.xxhash64(column), column).limit(size)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``max_bytes`` of text.
