@@ -178,6 +178,51 @@ def decode_schemaless(records: DataFrame) -> DataFrame:
     return out.dropDuplicates([*RECORD_ID, "field"])
 
 
+def self_described_fields(records: DataFrame) -> DataFrame:
+    """Every record's declared fields, typed by the schema that the record carries itself.
+
+    One row per record and declared field: ``field``, ``type`` and the value in
+    the column of its type (``string_value``, ``int64_value``, ``double_value``,
+    ``boolean_value``).  A record that does not fit its own schema has one row
+    with the ``reason`` and no field; ``reason`` is NULL elsewhere:
+
+    * ``not_an_object``   the value is not one complete JSON object
+    * ``no_payload``      there is no payload object
+    * ``bad_schema``      no list of distinct field names with known types
+    * ``missing_field``   a field not declared optional is absent or null
+    * ``type_mismatch``   a field has another JSON type than declared
+    """
+    parsed = parse_envelopes(records.select(*RECORD_ID, "value"))
+    parsed = _pin(parsed.select(*RECORD_ID, "_doc"),
+                  _values=F.try_variant_get("_doc", "$.payload", "map<string, variant>"),
+                  _fields=F.try_variant_get("_doc", "$.schema.fields", "array<variant>"))
+    text = lambda f, path: F.when(json_kind(F.try_variant_get(f, path, "variant")) == "string",
+                                  F.try_variant_get(f, path, "string"))
+    fields = _pin(parsed, _declared=F.transform("_fields", lambda f: F.struct(
+        text(f, "$.field").alias("field"), text(f, "$.type").alias("type"),
+        F.coalesce(F.try_variant_get(f, "$.optional", "boolean"), F.lit(False)).alias("optional"))))
+    names = F.transform("_declared", lambda f: f["field"])
+    known = F.forall("_declared", lambda f: f["field"].isNotNull() & F.coalesce(f["type"].isin(*_ACCEPTS), F.lit(False)))
+    fields = _pin(fields, _found=F.transform("_declared", lambda f: F.struct(
+        f["field"].alias("field"), f["type"].alias("type"), f["optional"].alias("optional"),
+        F.try_element_at("_values", f["field"]).alias("v"),
+        F.coalesce(json_kind(F.try_element_at("_values", f["field"])), F.lit("null")).alias("kind"))))
+    accepted = F.create_map(*[x for t, kinds in _ACCEPTS.items() for x in (F.lit(t), F.array(*map(F.lit, kinds)))])
+    reason = (F.when(F.col("_doc").isNull(), "not_an_object")
+              .when(F.col("_values").isNull(), "no_payload")
+              .when(F.col("_declared").isNull() | ~known | (F.size(F.array_distinct(names)) < F.size(names)), "bad_schema")
+              .when(F.exists("_found", lambda f: (f["kind"] == "null") & ~f["optional"]), "missing_field")
+              .when(F.exists("_found", lambda f: (f["kind"] != "null") & ~F.array_contains(accepted[f["type"]], f["kind"])),
+                    "type_mismatch"))
+    judged = _pin(fields, reason=reason)
+    rows = judged.select(*RECORD_ID, "reason", F.explode_outer(F.when(F.col("reason").isNull(), F.col("_found"))).alias("f"))
+    rows = rows.where("reason is not null or f is not null")
+    return rows.select(
+        *RECORD_ID, "reason", "f.field", "f.type",
+        *[F.when(F.col("f.type") == t, F.try_variant_get("f.v", "$", _SPARK_TYPE[t])).alias(f"{t}_value") for t in _ACCEPTS]
+    ).dropDuplicates([*RECORD_ID, "field"])
+
+
 def envelope_schemas(records: DataFrame) -> DataFrame:
     """Per record, the name and field signature its envelope declares (NULL if none)."""
     parsed = parse_envelopes(records.select(*RECORD_ID, "value", "timestamp"))

@@ -8,7 +8,7 @@ the same id twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -142,16 +142,21 @@ def reconcile(existing: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def delivery_accounting(records: DataFrame, existing: DataFrame) -> DataFrame:
-    """Per partition: records, written, skipped (known or later copy) and dead letters."""
+    """Per partition: records, written, skipped (known or later copy) and dead letters.
+
+    Records are first counted by round and partition, each with its earliest good
+    record, so one pass over the decoded messages gives all four counts.
+    """
     checked = distinct_records(ledger_checked(records).select(
         *RECORD_ID, "timestamp", "error", LEDGER_KEY))
-    good = checked.filter(F.col("error").isNull())
-    fresh = good.join(existing.select(LEDGER_KEY), LEDGER_KEY, "left_anti")
-    winners = earliest_per_round(fresh.select(*ARRIVAL_ORDER, LEDGER_KEY, "topic")).select(
-        "topic", "partition", "offset", F.lit(1).alias("_written"))
-    marked = checked.join(winners, RECORD_ID, "left")
-    return marked.groupBy("topic", "partition").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count("_written").alias("written"),
-        F.count_if(F.col("error").isNull() & F.col("_written").isNull()).alias("skipped"),
-        F.count_if(F.col("error").isNotNull()).alias("dead_letters"))
+    good = F.when(F.col("error").isNull(), F.struct(*ARRIVAL_ORDER, "topic"))
+    per_round = checked.groupBy(LEDGER_KEY, "topic", "partition").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(F.col("error").isNotNull()).alias("dead_letters"),
+        F.min(good).alias("first"))
+    wins = F.col("first") == F.min("first").over(Window.partitionBy(LEDGER_KEY))
+    known = existing.select(LEDGER_KEY).distinct().withColumn("known", F.lit(True))
+    counts = (per_round.withColumn("wins", wins).join(known, LEDGER_KEY, "left").groupBy("topic", "partition")
+              .agg(F.sum("records").alias("records"), F.count_if(F.col("wins") & F.col("known").isNull()).alias("written"),
+                   F.sum("dead_letters").alias("dead_letters")))
+    return counts.select("topic", "partition", "records", "written",
+                         (F.col("records") - F.col("written") - F.col("dead_letters")).alias("skipped"), "dead_letters")

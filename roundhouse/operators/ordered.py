@@ -26,8 +26,12 @@ def running_sums(df: DataFrame, keys: list[str], order: list[str], sums: dict[st
 
     ``bucket`` must not decrease along ``order`` within a key (e.g. the minute
     prefix of a time column).  Work per task is bounded by a bucket's rows.
+    Rows with a null key or bucket are left out.
     """
+    # The join drops null keys anyway; said here, both of its sides read the same rows and share one shuffle.
     b = df.withColumn("_bucket", bucket)
+    for column in (*keys, "_bucket"):
+        b = b.where(F.col(column).isNotNull())
     per_bucket = b.groupBy(*keys, "_bucket").agg(*[F.sum(v).alias(f"_in_{o}") for o, v in sums.items()])
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)

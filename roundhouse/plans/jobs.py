@@ -70,6 +70,17 @@ def decode_schemaless(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode.decode_schemaless(records(spark, data_dir))
 
 
+def decode_self_describing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message's fields, typed by the schema it carries itself.
+
+    Records that do not fit their own schema are written beside the result, with the reason.
+    """
+    path = work_dir(spark, "self-describing")
+    fields = decode.self_described_fields(records(spark, data_dir))
+    fields.withColumn("fits", F.col("reason").isNull()).write.partitionBy("fits").parquet(path)
+    return spark.read.schema(fields.schema).parquet(path).where("reason is null").drop("reason")
+
+
 def discover_envelope_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct envelope schemas with counts and first appearance."""
     return decode.discover_envelope_schemas(records(spark, data_dir))
