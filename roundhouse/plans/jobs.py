@@ -76,9 +76,9 @@ def decode_self_describing(spark: SparkSession, data_dir: str) -> DataFrame:
     Records that do not fit their own schema are written beside the result, with the reason.
     """
     path = work_dir(spark, "self-describing")
-    fields = decode.self_described_fields(records(spark, data_dir))
-    fields.withColumn("fits", F.col("reason").isNull()).write.partitionBy("fits").parquet(path)
-    return spark.read.schema(fields.schema).parquet(path).where("reason is null").drop("reason")
+    fields = decode.self_described_fields(records(spark, data_dir)).withColumn("fits", F.col("reason").isNull())
+    fields.write.partitionBy("fits").parquet(path)
+    return spark.read.schema(fields.schema).parquet(path).where("fits").drop("fits", "reason")
 
 
 def discover_envelope_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

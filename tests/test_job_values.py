@@ -48,10 +48,30 @@ def test_records_that_do_not_fit_their_schema_are_set_aside(spark):
 
 
 def test_self_describing_job_gives_every_declared_field(spark, golden_dir):
-    rows = jobs.decode_self_describing(spark, golden_dir).collect()
+    found = jobs.decode_self_describing(spark, golden_dir)
+    rows = found.collect()
     assert len(rows) == len(GOLDEN) * len(FIELDS)
     assert {r["string_value"] for r in rows if r["field"] == "round_id"} == {g[0] for g in GOLDEN}
-    assert "reason" not in rows[0].asDict()
+    assert found.columns == ["topic", "partition", "offset", "field", "type", "string_value", "int64_value",
+                             "double_value", "boolean_value"]
+
+
+def test_schemaless_fields_have_their_json_type_and_text(spark, scratch_dir):
+    rows = [record('{"a": 1.5, "b": [1, null], "c": null, "d": "x"}', 0), record("[1]", 1), record(None, 2)]
+    frame(spark, rows).write.parquet(os.path.join(scratch_dir, "round_messages.parquet"))
+    got = {r["field"]: (r["json_type"], r["value_json"]) for r in jobs.decode_schemaless(spark, scratch_dir).collect()}
+    assert got == {"a": ("number", "1.5"), "b": ("array", "[1,null]"), "c": ("null", "null"), "d": ("string", '"x"')}
+
+
+def test_added_column_follows_its_neighbour_and_holds_the_default(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "ledger_rounds.parquet")
+    spark.createDataFrame([("R-0-1", 1, "SLOT"), ("R-0-2", 2, "SLOT")], "round_id string, agent_id long, game_code string").write.parquet(path)
+    found = jobs.ledger_add_column(spark, scratch_dir)
+    assert found.columns == ["round_id", "agent_id", "channel", "game_code"]
+    assert [r["channel"] for r in found.collect()] == ["web", "web"]
+    described = {r["column_name"]: r for r in jobs.describe_ledger(spark, scratch_dir).collect()}
+    assert described["round_id"]["primary_key"] and described["round_id"]["max_length"] == 64
+    assert [described[c]["position"] for c in ("round_id", "agent_id", "game_code")] == [1, 2, 3]
 
 
 def test_decoded_rounds_hold_the_payload(spark, golden_dir):
