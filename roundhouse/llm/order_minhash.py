@@ -1,9 +1,9 @@
 """Order MinHash fingerprints in Spark SQL functions alone.
 
-A text's k-mers are runs of ``k`` short word pieces.  The smallest by hash are
-selected, equal ones in the order of their occurrence numbers, and put back in
-text order.  Hashes of neighbouring tuples form the fingerprint, so moving or
-changing a passage changes the tuples it touches and leaves the others.
+A text's k-mers are runs of ``k`` short word pieces.  Each is hashed with its
+occurrence number, the smallest are selected and put back in text order.  Hashes
+of neighbouring tuples form the fingerprint, so moving or changing a passage
+changes the tuples it touches and leaves the others.
 """
 
 from __future__ import annotations
@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 _POSITION = (1 << 27) - 1  # low bits of a packed k-mer: its place in the text
 
 
-def order_minhash(text: Column, k: int = 2, selected: int = 96, tuple_size: int = 2, repeats: int = 4) -> Column:
+def order_minhash(text: Column, k: int = 2, selected: int = 96, tuple_size: int = 2) -> Column:
     """The fingerprint of a text, an array of up to ``selected`` distinct 32-bit numbers.
 
     Pieces lie between spaces and are cut after 64 characters, so text without
     spaces has k-mers too.  A text of fewer than ``k`` pieces has one k-mer, a null or blank text none and
-    an empty fingerprint.  Of equal k-mers, the first ``repeats`` can be selected,
-    so a word said over and over does not fill the fingerprint.
+    an empty fingerprint.  Every occurrence of a k-mer has the same chance to be
+    selected, so repeated passages weigh as much as they are long.
     """
     cut = F.when(text.rlike("[^ ]{65}"), F.regexp_replace(text, "([^ ]{64})", "$1 ")).otherwise(text)
     pieces = F.split(F.coalesce(cut, F.lit("")), " ")
@@ -32,19 +32,25 @@ def order_minhash(text: Column, k: int = 2, selected: int = 96, tuple_size: int
         return F.transform(F.slice(h, 1, count), lambda x, i: F.xxhash64(
             x, *[F.get(h, i + j) for j in range(1, k)]).bitwiseAND(F.lit(~_POSITION)).bitwiseOR(i.cast("long")))
 
+    kmer = lambda x: x.bitwiseAND(F.lit(~_POSITION))
+    repeats = lambda ordered: lambda x, i: (i > 0) & (kmer(x) == kmer(F.get(ordered, i - 1)))
+
+    def numbered(again: Column) -> Column:
+        # Later occurrences, equal k-mers side by side: hash each with its number, its place still below.
+        begins = F.filter(F.transform(again, lambda x, i: F.when(~repeats(again)(x, i), i)), lambda i: i.isNotNull())
+        return once(begins, lambda begins: F.flatten(F.transform(begins, lambda begin, run: F.transform(
+            F.slice(again, begin + 1, F.coalesce(F.get(begins, run + 1), F.size(again)) - begin),
+            lambda x, n: kmer(F.xxhash64(kmer(x), n)).bitwiseOR(x.bitwiseAND(F.lit(_POSITION)))))))
+
     def least(ordered: Column) -> Column:
-        # At most ``repeats`` occurrences of a k-mer; most texts need no second look.
-        fresh = lambda x, i: (i < repeats) | (x.bitwiseAND(F.lit(~_POSITION)) != F.get(ordered, i - repeats).bitwiseAND(F.lit(~_POSITION)))
-        first = F.slice(ordered, 1, selected)
-        return F.when(F.size(F.filter(first, fresh)) == F.size(first), first).otherwise(
-            F.slice(F.filter(ordered, fresh), 1, selected))
-
-    def numbered(chosen: Column) -> Column:
-        # Hash each chosen k-mer with its occurrence number, and put them in text order.
-        kmer = lambda x: x.bitwiseAND(F.lit(~_POSITION))
-        return once(F.transform(chosen, kmer), lambda kmers: F.array_sort(F.transform(chosen, lambda x, i: F.struct(
-            x.bitwiseAND(F.lit(_POSITION)).alias("place"),
-            F.xxhash64(kmer(x), i + 1 - F.array_position(kmers, kmer(x))).alias("h")))))
+        # A first occurrence keeps its k-mer's hash, so the least of them stand in front, among later ones.
+        return once(F.filter(ordered, repeats(ordered)), lambda again: F.slice(F.sort_array(F.concat(
+            F.filter(F.slice(ordered, 1, F.size(again) + selected), lambda x, i: ~repeats(ordered)(x, i)),
+            numbered(again))), 1, selected))
+
+    def in_text_order(chosen: Column) -> Column:
+        return F.sort_array(F.transform(chosen, lambda x: F.struct(
+            x.bitwiseAND(F.lit(_POSITION)).alias("place"), kmer(x).alias("h"))))
 
     def tuples(ordered: Column) -> Column:
         return F.array_distinct(F.transform(ordered, lambda s, i: F.xxhash64(
@@ -53,7 +59,7 @@ def order_minhash(text: Column, k: int = 2, selected: int = 96, tuple_size: int
     # A function's argument is an expression; bound to a lambda variable it is evaluated once.
     once = lambda value, use: F.flatten(F.transform(F.array(value), use))
     smallest = once(once(hashes, lambda h: F.sort_array(packed(h))), least)
-    return once(once(smallest, numbered), tuples)
+    return once(in_text_order(smallest), tuples)
 
 
 def fingerprint_text(fingerprint: Column) -> Column:

@@ -295,6 +295,14 @@ def test_fingerprints_follow_order_and_edits(spark):
     assert got[1] > 0.8 and 0.5 < got[2] < 0.95 and got[3] < 0.1
 
 
+def test_repeated_lines_stay_like_their_edited_copies(spark):
+    line = [f"w{i}" for i in range(10)]
+    rows = [(" ".join(line * n), " ".join((line * n)[:n * 15 // 2] + [f"new{i}" for i in range(n * 5 // 2)])) for n in (10, 100, 1000)]
+    a, b = (order_minhash.order_minhash(F.col(c)) for c in "ab")
+    got = [r[0] for r in spark.createDataFrame(rows, "a string, b string").coalesce(1).select(order_minhash.likeness(a, b)).collect()]
+    assert all(0.4 < x < 0.95 for x in got)
+
+
 # Chat
 
 def test_layouts_become_the_same_turns():
