@@ -104,14 +104,9 @@ def _anchor_rows(length: int):
                 own = np.searchsorted(ends, found["low"], side="right")
                 shift = base[a:b][own] - starts[own]
                 owner = doc[a:b][own]
-                # A context that the same text has had before.
-                _, first = np.unique(np.stack([owner, found["context"]], 1), axis=0, return_index=True)
-                again = np.ones(len(owner), bool)
-                again[first] = False
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (owner, found["low"] + shift, found["high"] + shift, found["gram"],
-                                           found["context"], again)],
-                    names=["doc_id", "low", "high", "gram", "context", "again"])
+                    [pa.array(x) for x in (owner, found["low"] + shift, found["high"] + shift, found["gram"], found["context"])],
+                    names=["doc_id", "low", "high", "gram", "context"])
 
     return run
 
@@ -193,16 +188,17 @@ def repeated_windows(texts: DataFrame, length: int, keep_first: bool, bucket: in
     part of all texts quote, is not sorted in one task: its windows are named by
     a 64-bit hash, and the first position of each name is aggregated.
     """
-    found = texts.mapInArrow(_anchor_rows(length), "doc_id long, low long, high long, gram long, context long, again boolean")
+    found = texts.mapInArrow(_anchor_rows(length), "doc_id long, low long, high long, gram long, context long")
     # Written first, so that the join below can split a gram that many texts share.
     repeated = written(found.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram"), "repeated-grams")
     shared = written(found.join(repeated, "gram"), "shared-anchors")
-    contexts = shared.groupBy("gram", "context").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first"))
+    place = F.struct("doc_id", "low")
+    contexts = shared.groupBy("gram", "context").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first"))
     kinds = contexts.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds"))
-    copy = (F.col("again") | (F.col("doc_id") > F.col("first"))) if keep_first else F.col("n") > 1
+    copy = place > F.col("first") if keep_first else F.col("n") > 1
     marked = written(shared.join(contexts.join(kinds, "gram"), ["gram", "context"]).select(
         "doc_id", "low", "high", "gram", "kinds", copy.alias("copy"),
-        (~F.col("again") & (F.col("doc_id") == F.col("first")) & (F.col("kinds") > 1)).alias("sent")), "marked-anchors")
+        ((place == F.col("first")) & (F.col("kinds") > 1)).alias("sent")), "marked-anchors")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):

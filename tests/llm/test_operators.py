@@ -210,6 +210,16 @@ def test_removed_repeats_equal_brute_force(spark, keep_first, bucket, monkeypatc
     assert got == brute_repeats(texts, 40, keep_first)
 
 
+def test_repeats_far_apart_in_one_long_text_are_removed(spark, monkeypatch):
+    monkeypatch.setattr(suffixes, "_SEGMENT", 500)
+    rng = random.Random(11)
+    make = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    passage = make(400)
+    texts = [make(300) + passage + make(2500) + passage + make(1700) + passage, make(50)]
+    got = {r["doc_id"]: bytes(r["kept"]) for r in suffixes.remove_repeats(documents(spark, texts), 40).collect()}
+    assert got == brute_repeats(texts, 40, True)
+
+
 # Packing
 
 def test_packing_is_whole_and_tight(spark, tokenizer):
