@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roundhouse.llm import packing, quality, simhash, suffixes, toxicity
 from roundhouse.llm.jobs import default_tokenizer, table
-from roundhouse.llm.work import written
+from roundhouse.llm.work import numbered, written
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,9 +30,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicate_groups(docs, shingle_words=3, max_bits=2)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """The document with the smallest id of each group of near duplicates.
+
+    Of equal rows one is kept.  A document without an id is kept only where none
+    of its group has one.
+    """
+    rows = numbered(docs)
+    groups = simhash.near_duplicate_groups(rows, "row_number", shingle_words=3, max_bits=2)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row_number"))
+    return rows.join(kept, "row_number", "left_semi").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,9 +47,10 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     Bytes of a character that a cut has split go too.  Texts that lose nothing
     stay as they are, null included.
     """
-    found = suffixes.remove_repeats(docs, 400, keep_first=True, as_text=True).where("n_removed > 0").select("doc_id", "kept")
-    return docs.join(found, "doc_id", "left").withColumns({
-        "text": F.coalesce("kept", "text"), "n_chars": F.coalesce(F.length("kept").cast("long"), "n_chars")}).select(docs.columns)
+    found = suffixes.remove_repeats(docs, 400, keep_first=True, as_text=True, with_row=True)
+    kept = F.when(F.col("n_removed") > 0, F.col("kept"))
+    return found.select(kept.alias("cut"), "row.*").withColumns({
+        "text": F.coalesce("cut", "text"), "n_chars": F.coalesce(F.length("cut").cast("long"), "n_chars")}).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -22,8 +22,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from .work import text_slices, written
+from .work import numbered, text_slices, written
 
 _BASE = 0x9E3779B97F4A7C15
 _SEGMENT = 2 << 20  # bytes of one text looked at together
@@ -239,17 +240,22 @@ def repeated_windows(texts: DataFrame, length: int, keep_first: bool, bucket: in
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True, as_text: bool = False,
-                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                   id_column: str = "doc_id", text_column: str = "text", with_row: bool = False) -> DataFrame:
     """Remove every byte of a ``length``-byte string that also occurs earlier, whole texts considered.
 
     With ``keep_first`` false, the first copy goes too.  Order is by id, then by
-    place; ids are unique.  Matches lie within one text each and are judged on
-    the input.  Returns ``doc_id, n_bytes, n_removed, spans`` (removed byte
+    place; null ids come last, and rows that share an id count one by one.
+    Matches lie within one text each and are judged on the input.  Returns ``doc_id, n_bytes, n_removed, spans`` (removed byte
     ranges) and ``kept``, the remaining bytes; ``as_text`` gives them as a string,
     without what is left of characters cut in two.  A null text counts as empty.
+    ``with_row`` adds the whole input row as a struct ``row``.
     """
-    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    ranges = repeated_windows(texts, length, keep_first).groupBy("doc_id").agg(
+    extra = ["row"] if with_row else []
+    own = [F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")]
+    rows = numbered(docs.select(*own, *[F.struct("*").alias(c) for c in extra]), "id")
+    # From here to the result, a text's number stands for its id.
+    texts = rows.withColumnRenamed("row_number", "doc_id")
+    ranges = repeated_windows(texts.select("doc_id", "text"), length, keep_first).groupBy("doc_id").agg(
         F.collect_list(F.struct("low", "high")).alias("ranges"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -268,9 +274,10 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True,
                 rows.append((len(raw), len(raw) - len(kept), spans, kept.decode("utf-8", "ignore") if as_text else kept))
             types = (pa.int64(), pa.int64(), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])),
                      pa.string() if as_text else pa.binary())
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *(pa.array(c, t) for c, t in zip(zip(*rows), types))],
-                                             names=["doc_id", "n_bytes", "n_removed", "spans", "kept"])
+            yield pa.RecordBatch.from_arrays(
+                [part.column("id"), *(pa.array(c, t) for c, t in zip(zip(*rows), types)), *(part.column(c) for c in extra)],
+                names=["doc_id", "n_bytes", "n_removed", "spans", "kept", *extra])
 
-    return texts.join(ranges, "doc_id", "left").mapInArrow(
-        run, "doc_id long, n_bytes long, n_removed long, spans array<struct<start long, end long>>, "
-             f"kept {'string' if as_text else 'binary'}")
+    schema = StructType.fromDDL("doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, "
+                                f"kept {'string' if as_text else 'binary'}")
+    return texts.join(ranges, "doc_id", "left").mapInArrow(run, schema.add("row", docs.schema) if with_row else schema)

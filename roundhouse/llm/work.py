@@ -23,6 +23,16 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` with a unique ``row_number``, written so that it stays the same.
+
+    Numbers rise with the id, null ids last; rows with one id are told apart by
+    their text, and equal rows get a number each.  Numbers have gaps.
+    """
+    ordered = docs.orderBy(F.col(id_column).asc_nulls_last(), F.xxhash64(text_column))
+    return written(ordered.withColumn("row_number", F.monotonically_increasing_id()), "numbered-rows")
+
+
 def least_hashed(rows: DataFrame, size: int, total: int, column: str = "doc_id") -> DataFrame:
     """The ``size`` rows whose ``column`` has the least hash, of about ``total`` rows.
 

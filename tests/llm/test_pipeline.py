@@ -20,6 +20,21 @@ def test_every_stage_decides_and_keeps_columns(spark, data_root):
         before = after
 
 
+def test_repeated_rows_and_rows_without_an_id_are_kept_once(spark):
+    # Made-up texts: each is one long passage, some in several rows.
+    words = lambda k: " ".join(f"w{k}x{i}" for i in range(150))
+    rows = [(1, words(1)), (1, words(1)), (2, words(2)), (None, words(2)), (None, words(3)), (None, words(4)), (3, words(5)), (3, words(6))]
+    docs = spark.createDataFrame([(i, t, "en", None, len(t)) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long").coalesce(1)
+    once = sorted(set(rows) - {(None, words(2))}, key=str)
+    found = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(((r["doc_id"], r["text"]) for r in found.collect()), key=str) == once
+    found = corpus_pipeline.cut_repeats(spark, docs, "").collect()
+    assert len(found) == len(rows)
+    assert sorted(((r["doc_id"], r["text"]) for r in found if r["text"]), key=str) == once
+    assert all(r["n_chars"] == len(r["text"]) for r in found)
+
+
 def test_run_packs_what_is_left(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     packed = corpus_pipeline.run(spark, folder)
