@@ -1,8 +1,9 @@
 """The corpus pipeline: from raw documents to packed training sequences.
 
 Each stage takes the documents that the one before has kept and decides on all
-of them.  ``run`` writes each stage's result to the shared work folder and reads
-it again, so a lost executor never costs an earlier stage.
+of them, row by row: a document without an id is judged like any other.  ``run``
+writes each stage's result to the shared work folder and reads it again, so a
+lost executor never costs an earlier stage.
 """
 
 from __future__ import annotations
@@ -17,16 +18,15 @@ from roundhouse.llm.work import numbered, written
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose quality score is at least 0.3."""
-    statistics = written(quality.text_statistics(docs), "text-statistics")
+    statistics = written(quality.text_statistics(docs, with_row=True), "text-statistics")
     model = quality.train(statistics, table(spark, data_dir, "labels"))
-    return docs.join(statistics.where(model.score() >= 0.3).select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return statistics.where(model.score() >= 0.3).select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below their language's threshold."""
     model = toxicity.train(docs, table(spark, data_dir, "labels"))
-    toxic = toxicity.score_documents(docs, model).where("toxic").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    return toxicity.score_documents(docs, model, with_row=True).where("not toxic").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,9 +48,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     stay as they are, null included.
     """
     found = suffixes.remove_repeats(docs, 400, keep_first=True, as_text=True, with_row=True)
-    kept = F.when(F.col("n_removed") > 0, F.col("kept"))
-    return found.select(kept.alias("cut"), "row.*").withColumns({
-        "text": F.coalesce("cut", "text"), "n_chars": F.coalesce(F.length("cut").cast("long"), "n_chars")}).select(docs.columns)
+    return found.select(F.col("kept").alias("text"), "n_removed", "row.*").withColumn(
+        "n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

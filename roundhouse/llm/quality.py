@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from .work import least_hashed, text_slices, word_codes
 
@@ -27,11 +28,14 @@ _HIGH = np.arange(256) >= 128
 _SYMBOL = ~(_UPPER | _LOWER | _DIGIT | _STOP | _SPACE | _HIGH)
 
 
-def text_statistics(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def text_statistics(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                    with_row: bool = False) -> DataFrame:
     """``doc_id`` and one double for each of ``STATISTICS``, over the whole text.
 
     Shares are of bytes, words or lines.  A null or empty text has 0 everywhere.
+    ``with_row`` adds the whole input row as a struct ``row``.
     """
+    extra = ["row"] if with_row else []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -53,11 +57,13 @@ def text_statistics(docs: DataFrame, id_column: str = "doc_id", text_column: str
                            share[_UPPER].sum(), share[_DIGIT].sum(), share[_STOP].sum(), share[_SYMBOL].sum(),
                            share[_HIGH].sum(), np.log(n / len(lines)), len(set(lines)) / len(lines),
                            *(k[a:b].sum() / n for k in kinds))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, rows.T)],
-                                             names=["doc_id", *STATISTICS])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, rows.T), *(part.column(c) for c in extra)],
+                                             names=["doc_id", *STATISTICS, *extra])
 
-    return docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(
-        run, "doc_id long, " + ", ".join(f"{s} double" for s in STATISTICS))
+    schema = StructType.fromDDL("doc_id long, " + ", ".join(f"{s} double" for s in STATISTICS))
+    return docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"),
+                       *[F.struct("*").alias(c) for c in extra]).mapInArrow(
+        run, schema.add("row", docs.schema) if with_row else schema)
 
 
 Condition = tuple[int, bool, float]  # statistic, whether above, threshold

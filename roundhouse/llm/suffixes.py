@@ -247,12 +247,13 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True,
     place; null ids come last, and rows that share an id count one by one.
     Matches lie within one text each and are judged on the input.  Returns ``doc_id, n_bytes, n_removed, spans`` (removed byte
     ranges) and ``kept``, the remaining bytes; ``as_text`` gives them as a string,
-    without what is left of characters cut in two.  A null text counts as empty.
-    ``with_row`` adds the whole input row as a struct ``row``.
+    without what is left of characters cut in two.  A null text counts as empty;
+    as a string it stays null.  ``with_row`` adds the other input columns as a struct ``row``.
     """
     extra = ["row"] if with_row else []
+    others = docs.drop(text_column)
     own = [F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")]
-    rows = numbered(docs.select(*own, *[F.struct("*").alias(c) for c in extra]), "id")
+    rows = numbered(docs.select(*own, *[F.struct(*others.columns).alias(c) for c in extra]), "id")
     # From here to the result, a text's number stands for its id.
     texts = rows.withColumnRenamed("row_number", "doc_id")
     ranges = repeated_windows(texts.select("doc_id", "text"), length, keep_first).groupBy("doc_id").agg(
@@ -271,7 +272,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True,
                         spans.append({"start": low, "end": end})
                 edges = [0, *(x for s in spans for x in (s["start"], s["end"])), len(raw)]
                 kept = b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2]))
-                rows.append((len(raw), len(raw) - len(kept), spans, kept.decode("utf-8", "ignore") if as_text else kept))
+                rows.append((len(raw), len(raw) - len(kept), spans, (text and kept.decode("utf-8", "ignore")) if as_text else kept))
             types = (pa.int64(), pa.int64(), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])),
                      pa.string() if as_text else pa.binary())
             yield pa.RecordBatch.from_arrays(
@@ -280,4 +281,4 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True,
 
     schema = StructType.fromDDL("doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, "
                                 f"kept {'string' if as_text else 'binary'}")
-    return texts.join(ranges, "doc_id", "left").mapInArrow(run, schema.add("row", docs.schema) if with_row else schema)
+    return texts.join(ranges, "doc_id", "left").mapInArrow(run, schema.add("row", others.schema) if with_row else schema)

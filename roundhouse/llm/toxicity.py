@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from .work import least_hashed, text_slices, word_codes
 
@@ -221,12 +222,14 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample: int
     return model
 
 
-def score_documents(docs: DataFrame, model: ConvolutionalClassifier) -> DataFrame:
+def score_documents(docs: DataFrame, model: ConvolutionalClassifier, with_row: bool = False) -> DataFrame:
     """``doc_id, lang, score, toxic`` for every document, from its whole text.
 
     ``toxic`` is true when the score reaches the threshold of the document's
-    language, or the common one where the language has none.
+    language, or the common one where the language has none.  ``with_row`` adds
+    the whole input row as a struct ``row``.
     """
+    extra = ["row"] if with_row else []
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,7 +238,10 @@ def score_documents(docs: DataFrame, model: ConvolutionalClassifier) -> DataFram
             score = net.scores(*word_units(part.column("text")))
             cut = [net.thresholds.get(x, net.thresholds.get(None, 0.5)) for x in part.column("lang").to_pylist()]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("lang"), pa.array(score),
-                                              pa.array(score >= np.array(cut))], names=["doc_id", "lang", "score", "toxic"])
+                                              pa.array(score >= np.array(cut)), *(part.column(c) for c in extra)],
+                                             names=["doc_id", "lang", "score", "toxic", *extra])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.col("lang").cast("string").alias("lang")).mapInArrow(
-        run, "doc_id long, lang string, score double, toxic boolean")
+    schema = StructType.fromDDL("doc_id long, lang string, score double, toxic boolean")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.col("lang").cast("string").alias("lang"),
+                       *[F.struct("*").alias(c) for c in extra]).mapInArrow(
+        run, schema.add("row", docs.schema) if with_row else schema)

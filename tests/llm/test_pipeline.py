@@ -35,6 +35,16 @@ def test_repeated_rows_and_rows_without_an_id_are_kept_once(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in found)
 
 
+def test_classifier_stages_decide_alike_with_and_without_an_id(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    docs = table(spark, folder, "documents")
+    texts = lambda df: sorted(r["text"] or "" for r in df.select("text").collect())
+    for _, stage in corpus_pipeline.STAGES[:2]:
+        kept = texts(stage(spark, docs, folder))
+        more = docs.unionByName(docs.withColumn("doc_id", F.lit(None).cast("long")))
+        assert texts(stage(spark, more, folder)) == sorted(2 * kept)
+
+
 def test_run_packs_what_is_left(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     packed = corpus_pipeline.run(spark, folder)
