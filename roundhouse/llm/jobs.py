@@ -13,7 +13,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, chat, embeddings, language_model, order_minhash, packing, quality, simhash, suffixes, toxicity
+from . import (
+    bpe, chat, embeddings, language_model, order_minhash, packing, quality, ranked_search, simhash, spelling, suffixes,
+    token_counts, toxicity)
 from .work import written
 
 
@@ -102,3 +104,20 @@ def edit_likeness(texts: DataFrame) -> DataFrame:
                        order_minhash.fingerprint_text(F.col("b")).alias("edited_fingerprint"),
                        order_minhash.likeness(F.col("a"), F.col("b")).alias("near_edited"),
                        order_minhash.likeness(F.col("a"), F.col("c")).alias("near_next"))
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """Words of six letters or more that occur five times, with the form each is a variant of."""
+    return spelling.spelling_variants(docs, least_length=6, least_count=5, ratio=5)
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer: str | None = None,
+                          limit: int = 2048) -> DataFrame:
+    """Bytes and tokens of all documents, and which have more tokens than ``limit``."""
+    found = token_counts.count_tokens(table(spark, data_dir, "documents"), tokenizer or default_tokenizer())
+    return found.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.ranked_search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), 20)

@@ -81,3 +81,18 @@ def word_codes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nda
         offsets = np.concatenate([[0], np.cumsum(full)])[offsets]
         codes = codes[full]
     return offsets, codes, coded.dictionary
+
+
+def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts end to end, and offsets of each text in them; a null text is empty."""
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    _, ends, data = texts.buffers()
+    offsets = np.frombuffer(ends, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(data if data is not None else b"", np.uint8)
+    return offsets - offsets[0], data[offsets[0]:offsets[-1]]
+
+
+def from_utf8(offsets: np.ndarray, data: np.ndarray) -> pa.Array:
+    """Texts from their bytes and offsets, as :func:`utf8` gives them."""
+    return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1,
+                                 [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)])
