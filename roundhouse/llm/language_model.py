@@ -1,7 +1,8 @@
 """Hidden Markov language model over words, trained on all training texts.
 
-Latent states emit the most frequent words, a text's end, or "another word";
-which other word it is follows from its count in the corpus.  Baum-Welch counts
+Latent states emit frequent words, a text's end, or "another word"; which other
+word it is follows from its count in the corpus.  A word is frequent from one in a
+million tokens on, so there are at most a million of them, and few in real text.  Baum-Welch counts
 are summed across partitions.  The scaled forward recursion gives each text's
 exact probability.
 """
@@ -99,11 +100,10 @@ def from_counts(counts: HiddenMarkovModel, share: np.ndarray) -> HiddenMarkovMod
 
 @dataclass
 class Vocabulary:
-    """The most frequent training words with their counts, and totals over all of them."""
+    """The frequent training words with their counts, and totals over all words."""
 
     words: pa.Array
     counts: np.ndarray
-    symbols: int  # frequent words with a symbol of their own
     tokens: int
     distinct: int
     texts: int
@@ -114,12 +114,12 @@ class Vocabulary:
 
     def share(self) -> np.ndarray:
         """The share of each symbol."""
-        known = 10 ** self.log_share(np.concatenate([[self.texts], self.counts[:self.symbols]]))
+        known = 10 ** self.log_share(np.concatenate([[self.texts], self.counts]))
         return np.append(known, max(1 - known.sum(), 1e-12))
 
     def symbols_of(self, found: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Offsets and symbols of texts with their ends, from places in ``words`` (-1: not there)."""
-        own = np.where((found >= 0) & (found < self.symbols), found + 1, self.symbols + 1)
+        own = np.where(found >= 0, found + 1, len(self.words) + 1)
         offsets = offsets - offsets[0]
         return offsets + np.arange(len(offsets)), np.insert(own, offsets[1:], 0)
 
@@ -128,7 +128,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
     """``word, n`` over the column ``text``; A-Z count as a-z.  Each batch counts its own words first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, max_bytes=16 << 20):
+        for part in text_slices(batches):
             _, codes, words = word_codes(part.column("text"), lower=True)
             n = np.bincount(codes, minlength=len(words))
             rows = pa.RecordBatch.from_arrays([words.cast(pa.string()), pa.array(n)], names=["word", "n"])
@@ -137,21 +137,13 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def vocabulary(counts: DataFrame, texts: int, frequent: int = 50_000, symbols: int = 4_000) -> Vocabulary:
-    """Totals and the ``frequent`` most frequent words; ties go by the word.
-
-    Words are first counted by the size of their count, in narrow bands.  Only
-    bands that the frequent words reach are sorted, so the candidates that
-    partitions send to the driver stay few however many partitions there are.
-    """
+def vocabulary(counts: DataFrame, texts: int, least_share: float = 1e-6, least_count: int = 5) -> Vocabulary:
+    """Totals, and the words that make up ``least_share`` of all tokens and occur ``least_count`` times."""
     total = counts.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("distinct")).first()
-    band = F.floor(F.log2("n") * 64)
-    bands = counts.groupBy(band.alias("band")).agg(F.count(F.lit(1)).alias("words")).toPandas().sort_values("band", ascending=False)
-    reached = bands["band"][bands["words"].cumsum() >= frequent]
-    lowest = int(reached.iloc[0]) if len(reached) else 0
-    top = counts.where(band >= lowest).orderBy(F.desc("n"), "word").limit(frequent).toPandas()
-    return Vocabulary(pa.array(top["word"], pa.string()), top["n"].to_numpy(np.int64), min(symbols, len(top)),
-                      (total["n"] or 0) + texts, total["distinct"] + (texts > 0), texts)
+    tokens = (total["n"] or 0) + texts
+    top = counts.where(F.col("n") >= max(least_count, least_share * tokens)).toPandas().sort_values("word", ignore_index=True)
+    return Vocabulary(pa.array(top["word"], pa.string()), top["n"].to_numpy(np.int64), tokens,
+                      total["distinct"] + (texts > 0), texts)
 
 
 def train(texts: DataFrame, vocab: Vocabulary, states: int = 6, passes: int = 2, first_texts: int = 400,
@@ -180,23 +172,24 @@ def train(texts: DataFrame, vocab: Vocabulary, states: int = 6, passes: int = 2,
     for _ in range(12):
         model = from_counts(expected_counts(model, *first), share)
 
+    columns = [f"state_{k}" for k in range(states)]
     for _ in range(passes):
         shared = spark.sparkContext.broadcast(model)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             total = None
-            for part in text_slices(batches):
+            for part in text_slices(batches, max_bytes=1 << 20):
                 got = expected_counts(shared.value, *sequences(part.column("text")))
                 got = np.vstack([got.start, got.move, got.emit])
                 total = got if total is None else total + got
             if total is not None:
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())],
-                                                 names=["place", "value"])
+                place = np.flatnonzero(total.any(1))
+                yield pa.RecordBatch.from_arrays([pa.array(place), *map(pa.array, total[place].T.astype(np.float32))], names=["place", *columns])
 
-        rows = texts.select("text").mapInArrow(run, "place long, value double").groupBy("place").agg(
-            F.sum("value").alias("value")).toPandas()
+        rows = texts.select("text").mapInArrow(run, ", ".join(["place long", *[f"{c} float" for c in columns]])).groupBy(
+            "place").agg(*[F.sum(c).alias(c) for c in columns]).toPandas()
         total = np.zeros((len(share) + states + 1, states))
-        total.flat[rows["place"].to_numpy()] = rows["value"].to_numpy()
+        total[rows["place"].to_numpy()] = rows[columns].to_numpy()
         model = from_counts(HiddenMarkovModel(total[0], total[1:states + 1], total[states + 1:]), share)
     return model
 
@@ -206,8 +199,9 @@ def score_texts(docs: DataFrame, training: DataFrame, states: int = 6) -> DataFr
 
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``; the
     scores are log10 probabilities, of the smoothed word shares alone and of the
-    whole model.  A null or empty text is its end alone.  Words outside the
-    frequent ones meet their counts by a join, once per text and word.
+    whole model.  A null or empty text is its end alone.  Rows without an id or
+    with the same id are scored each by itself.  Words outside the frequent ones
+    meet their counts by a join, once per text and word.
     """
     training = training.select("doc_id", "text")
     counts = written(word_counts(training), "word-counts")
@@ -220,7 +214,7 @@ def score_texts(docs: DataFrame, training: DataFrame, states: int = 6) -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab, model = shared.value
-        for part in text_slices(batches, max_bytes=16 << 20):
+        for part in text_slices(batches, max_bytes=4 << 20):
             offsets, codes, words = word_codes(part.column("text"), lower=True)
             words = words.cast(pa.string())
             found = pc.fill_null(pc.index_in(words, vocab.words), -1).to_numpy(zero_copy_only=False)
@@ -241,15 +235,15 @@ def score_texts(docs: DataFrame, training: DataFrame, states: int = 6) -> DataFr
                 names=["doc_id", "n_tokens", "known", "base", "gain", "rare"])
 
     scored = written(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, n_tokens long, known long, base double, gain double, rare array<struct<word string, n long>>"),
-        "text-scores")
+        run, "doc_id long, n_tokens long, known long, base double, gain double, rare array<struct<word string, n long>>")
+        .withColumn("row", F.monotonically_increasing_id()), "text-scores")
     size = vocab.tokens + 0.1 * (vocab.distinct + 1)
-    rest = (scored.select("doc_id", F.explode("rare").alias("r")).select("doc_id", "r.word", F.col("r.n").alias("times"))
-            .join(counts, "word", "left").groupBy("doc_id").agg(
+    rest = (scored.select("row", F.explode("rare").alias("r")).select("row", "r.word", F.col("r.n").alias("times"))
+            .join(counts, "word", "left").groupBy("row").agg(
                 F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.1) / size)).alias("rest"),
                 F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("more")))
     zero = F.lit(0)
-    return scored.drop("rare").join(rest, "doc_id", "left").select(
+    return scored.drop("rare").join(rest, "row", "left").select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("more", zero)).alias("n_known"),
         F.lit(vocab.tokens).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("rest", zero)).alias("base_score"),

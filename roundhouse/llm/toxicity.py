@@ -63,22 +63,35 @@ class ConvolutionalClassifier:
         words = self.embedding[_buckets(units)].sum(1)
         return [np.stack([words @ w for w in f]) for f in self.filters]
 
-    def pooled(self, words: np.ndarray, starts: np.ndarray, tables: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The largest response of each filter per text; ``words`` index the tables."""
+    def pooled(self, words: np.ndarray, starts: np.ndarray, tables: list[np.ndarray],
+               size: int | None = None) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The largest response of each filter per text; ``words`` index the tables.
+
+        Only the first ``size`` places count; the words after them are read along.
+        """
         best, responses = [], []
         for table, width in zip(tables, WIDTHS):
             out = table[0][words]
             for k in range(1, width):
                 out[:-k] += table[k][words[k:]]
+            out = out[:size]
             responses.append(out)
             best.append(np.maximum.reduceat(out, starts))
         return np.concatenate(best, 1), responses
 
-    def scores(self, offsets: np.ndarray, units: np.ndarray) -> np.ndarray:
-        """Probability of label 1 for each text; a text without words is one padding word."""
+    def scores(self, offsets: np.ndarray, units: np.ndarray, window: int = 1 << 16) -> np.ndarray:
+        """Probability of label 1 for each text; a text without words is one padding word.
+
+        Words are taken in windows, of which only the largest responses are kept.
+        """
         padded, starts = _padded(offsets, units)
-        used, local = np.unique(padded, return_inverse=True)
-        best, _ = self.pooled(local, starts, self.tables(used))
+        best = np.full((len(starts), FILTERS * len(WIDTHS)), -np.inf)
+        for low in range(0, len(padded), window):
+            high = min(low + window, len(padded))
+            used, local = np.unique(padded[low:high + max(WIDTHS) - 1], return_inverse=True)
+            own = slice(np.searchsorted(starts, low, side="right") - 1, np.searchsorted(starts, high))
+            found, _ = self.pooled(local, np.maximum(starts[own] - low, 0), self.tables(used), high - low)
+            best[own] = np.maximum(best[own], found)
         raw = np.maximum(best + self.bias, 0) @ self.output + self.intercept
         return 1 / (1 + np.exp(-(self.scale[0] * raw + self.scale[1])))
 
@@ -231,10 +244,17 @@ def score_documents(docs: DataFrame, model: ConvolutionalClassifier, with_row: b
     """
     extra = ["row"] if with_row else []
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    inputs = {"doc_id": F.col("doc_id").cast("long"), "lang": F.col("lang").cast("string"), "text": F.col("text")}
+    if with_row:  # the text is read from the row and not sent twice
+        inputs = {"doc_id": inputs["doc_id"], "lang": inputs["lang"], "row": F.struct("*")}
+
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("text", batch.column("row").field("text")) if extra else batch
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         net = shared.value
-        for part in text_slices(batches, max_bytes=4 << 20):
+        for part in text_slices(texts(batches), max_bytes=4 << 20):
             score = net.scores(*word_units(part.column("text")))
             cut = [net.thresholds.get(x, net.thresholds.get(None, 0.5)) for x in part.column("lang").to_pylist()]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("lang"), pa.array(score),
@@ -242,6 +262,5 @@ def score_documents(docs: DataFrame, model: ConvolutionalClassifier, with_row: b
                                              names=["doc_id", "lang", "score", "toxic", *extra])
 
     schema = StructType.fromDDL("doc_id long, lang string, score double, toxic boolean")
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.col("lang").cast("string").alias("lang"),
-                       *[F.struct("*").alias(c) for c in extra]).mapInArrow(
+    return docs.select(*[c.alias(name) for name, c in inputs.items()]).mapInArrow(
         run, schema.add("row", docs.schema) if with_row else schema)

@@ -353,12 +353,35 @@ def test_empty_tables(spark, tokenizer):
     assert bpe.encode_documents(docs, tokenizer).count() == 0
 
 
-def test_frequent_words_are_the_most_frequent_with_ties_by_word(spark):
+def test_frequent_words_by_share_and_count(spark):
     n = {f"w{i:03d}": 1 + 3000 // (1 + i // 3) for i in range(300)}
     counts = spark.createDataFrame(list(n.items()), "word string, n long").repartition(7)
-    for frequent in (1, 10, 100, 299, 300, 1000):
-        found = language_model.vocabulary(counts, 5, frequent=frequent)
-        want = sorted(n, key=lambda w: (-n[w], w))[:frequent]
+    for share, least in ((0.5, 1), (0.01, 1), (1e-6, 5), (1e-6, 40), (0, 1)):
+        found = language_model.vocabulary(counts, 5, share, least)
+        want = sorted(w for w in n if n[w] >= max(least, share * (sum(n.values()) + 5)))
         assert found.words.to_pylist() == want and found.counts.tolist() == [n[w] for w in want]
     empty = language_model.vocabulary(counts.limit(0), 0)
     assert len(empty.words) == 0 and empty.tokens == 0
+
+
+def test_rows_with_one_id_or_none_are_scored_alike(spark):
+    texts = ["a b a rare", "b c other", "rare other b", "a b a rare", None]
+    docs = spark.createDataFrame([(i, t) for i in (1, 1, None) for t in texts], "doc_id long, text string")
+    rows = language_model.score_texts(docs, docs.where("text not like '%rare%'"), states=2).toPandas()
+    assert len(rows) == 15
+    assert rows["score"].round(9).value_counts().tolist() == [6, 3, 3, 3]
+
+
+def test_windows_and_whole_texts_have_equal_toxicity_scores():
+    rng = random.Random(3)
+    texts = [" ".join(rng.choice("abcdefgh") for _ in range(n)) for n in (5, 0, 900, 1, 2, 3, 300, 0)]
+    offsets, units = toxicity.word_units(pa.array(texts))
+    chance, places = np.random.default_rng(4), toxicity.FILTERS * len(toxicity.WIDTHS)
+    model = toxicity.ConvolutionalClassifier(
+        chance.normal(size=(toxicity.BUCKETS, toxicity.DIMENSIONS)),
+        [chance.normal(size=(w, toxicity.DIMENSIONS, toxicity.FILTERS)) for w in toxicity.WIDTHS],
+        np.zeros(places), chance.normal(0, 0.02, places), 0.0)
+    whole = model.scores(offsets, units)
+    assert len(set(whole.round(6))) > 4
+    for window in (1, 2, 7, 100, 905):
+        assert np.allclose(model.scores(offsets, units, window), whole)
