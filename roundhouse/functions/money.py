@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roundhouse.schemas import ROUND_TIME_FORMAT
 
 # Exactly yyyy-MM-dd HH:mm:ss, nothing before or after.
-_ROUND_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_ROUND_TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def exact_amount(v: Column, scale: int, precision: int = 38) -> Column:

@@ -127,13 +127,13 @@ def expire(writes: DataFrame, as_of: str, ttl_seconds: int = 7 * 86400,
 def blocked_players(writes: DataFrame, prefix: str = PLAYER_PREFIX) -> DataFrame:
     """Players whose current ``risk:player:<id>`` value is an object with flag "block"."""
     cur = current_state(writes.filter(F.col("key").startswith(prefix)))
-    pattern = "^" + prefix.replace(":", "\\:") + "[0-9]+$"
+    player = F.expr(f"substring(key, {len(prefix) + 1})")
     flag = F.try_variant_get(F.try_parse_json("value"), "$.flag", "variant")
     is_block = (F.schema_of_variant(flag) == "STRING") & (
         F.try_variant_get(flag, "$", "string") == "block")
-    return (cur.filter(F.col("key").rlike(pattern))
+    return (cur.filter(player.rlike(r"\A[0-9]+\z"))
             .filter(F.coalesce(is_block, F.lit(False)))
-            .select(F.expr(f"substring(key, {len(prefix) + 1})").try_cast("bigint").alias("player_id"),
+            .select(player.try_cast("bigint").alias("player_id"),
                     F.col("written_at").alias("flagged_at"))
             .filter(F.col("player_id").isNotNull()))
 

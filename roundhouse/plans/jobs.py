@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from roundhouse.operators import (
     alerts, conform, decode, encode, kv, ledger, netwin, offsets, quality, reports, sketches, transforms)
 from roundhouse.schemas import RECORD_COLUMNS, ROUND_FIELDS
-from roundhouse.session import work_dir
+from roundhouse.session import set_job_conf, work_dir, written
 from roundhouse.sinks import topic as topic_sink
 from roundhouse.sources.topics import distinct_records, read_records, read_topics as _read_topics
 
@@ -25,20 +25,13 @@ def _path(data_dir: str, table: str) -> str:
     return os.path.join(data_dir, f"{table}.parquet")
 
 
-def _utc(spark: SparkSession) -> None:
-    # Every time in the tables is UTC; day and hour boundaries are taken in UTC.
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    # An object that repeats a field name is still valid JSON; its last value counts.
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
-    _utc(spark)
+    set_job_conf(spark)
     return read_records(spark, _path(data_dir, "round_messages"))
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    _utc(spark)
+    set_job_conf(spark)
     return spark.read.parquet(_path(data_dir, name))
 
 
@@ -387,6 +380,21 @@ def risk_feed_ttl(spark: SparkSession, data_dir: str, ttl_days: int | None = 7)
     return _kv_folder(spark, kv.risk_feed_ttl(records(spark, data_dir), ttl), "risk-feed-ttl")
 
 
+def risk_store_load(spark: SparkSession, data_dir: str, buckets: int = 64) -> DataFrame:
+    """The risk feed set in a store that already holds keys, which is first restored from its write log.
+
+    ``set_by_feed`` tells the keys that the feed carries from those it left alone.
+    """
+    from roundhouse.sinks.keyed_table import KeyedTable
+    store = KeyedTable(spark, work_dir(spark, "risk-store"), "key string, value string", buckets=buckets)
+    log = table(spark, data_dir, "kv_writes")
+    store.set_rows(written(kv.current_state(log).select("key", "value"), "store-before"))
+    feed = written(kv.risk_feed(records(spark, data_dir)), "risk-feed")
+    store.set_rows(feed)
+    carried = feed.select("key", F.lit(True).alias("set_by_feed"))
+    return store.read().join(carried, "key", "left").withColumn("set_by_feed", F.coalesce("set_by_feed", F.lit(False)))
+
+
 def kv_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current contents of the key-value store."""
     return kv.current_state(table(spark, data_dir, "kv_writes"))
@@ -469,7 +477,7 @@ def heavy_hitter_keys_approx(spark: SparkSession, data_dir: str, support: float
 def player_game_netwin_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals job as a stream: changelog per micro-batch, compacted to one total per key."""
     from roundhouse.streaming.netwin_live import compact_changelog, run_netwin_live
-    _utc(spark)
+    set_job_conf(spark)
     work = work_dir(spark, "netwin-live")
     source = _path(data_dir, "round_messages")
     for _ in range(2):
@@ -477,10 +485,22 @@ def player_game_netwin_live(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact_changelog(spark, f"{work}/changelog")
 
 
+def netwin_live_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals job from topic to topic: every record counts, and the last published total of each key is returned."""
+    from roundhouse.streaming.netwin_live import run_netwin_topic
+    work = work_dir(spark, "netwin-topic")
+    stream = _record_stream(spark, data_dir)
+    for _ in range(2):
+        run_netwin_topic(spark, stream, lambda totals, batch: topic_sink.publish_batch(
+            totals, f"{work}/topic", "player_game_netwin", batch), f"{work}/checkpoint")
+    return topic_sink.latest_records(spark.read.parquet(f"{work}/topic")).select(
+        F.col("key").cast("string").alias("player_game_key"), F.col("value").cast("string").cast("double").alias("net_win"))
+
+
 def risk_feed_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk feed as a stream: each micro-batch sets its keys in the store table."""
     from roundhouse.streaming.risk_live import run_risk_feed_live, store_contents
-    _utc(spark)
+    set_job_conf(spark)
     work = work_dir(spark, "risk-live")
     source = _path(data_dir, "round_messages")
     for _ in range(2):
@@ -499,7 +519,7 @@ def _append_stream(spark: SparkSession, frame: DataFrame, name: str) -> DataFram
 
 def _record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     from roundhouse.sources.topics import read_records_stream
-    _utc(spark)
+    set_job_conf(spark)
     return read_records_stream(spark, _path(data_dir, "round_messages"))
 
 

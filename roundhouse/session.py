@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for: adaptive execution (coalesces small
 # shuffle partitions, splits skewed join partitions), UTC for every
@@ -46,6 +46,21 @@ def build_session(master: str | None = None, app_name: str = "roundhouse",
     return builder.getOrCreate()
 
 
+def set_job_conf(spark: SparkSession) -> None:
+    """Set what every job relies on, whatever the session was built with."""
+    # Every time in the tables is UTC; day and hour boundaries are taken in UTC.
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # An object that repeats a field name is still valid JSON; its last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder of the shared work folder and read back, so that it is computed once."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and checkpoints.
 

@@ -44,6 +44,28 @@ def write_topic_folder(records: DataFrame, path: str, mode: str = "append") -> N
     records.select(*RECORD_COLUMNS).write.mode(mode).partitionBy("partition").parquet(path)
 
 
+def publish_batch(entries: DataFrame, path: str, topic: str, batch_id: int, partitions: int = DEFAULT_PARTITIONS) -> None:
+    """Append the ``key, value`` text of one micro-batch to a topic folder, once however often it is tried.
+
+    The batch number fixes each record's place: its folder, which a repeated batch
+    overwrites, and the upper half of its offset.  So later batches have higher
+    offsets, and one task writes a topic partition, as a broker would.
+    """
+    rows = entries.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+                          assign_partition(F.col("key").cast("binary"), partitions).alias("partition"))
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    records = rows.repartition(partitions, "partition").select(
+        "key", "value", F.lit(topic).alias("topic"), "partition", (F.lit(batch_id << 33) + place).alias("offset"),
+        F.current_timestamp().alias("timestamp"))
+    records.select(*RECORD_COLUMNS).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+
+def latest_records(records: DataFrame) -> DataFrame:
+    """The last record of each key: what a compacted topic keeps."""
+    last = F.max(F.struct("offset", *[c for c in RECORD_COLUMNS if c not in ("key", "offset")])).alias("last")
+    return records.groupBy("key").agg(last).select(*[c if c == "key" else f"last.{c}" for c in RECORD_COLUMNS])
+
+
 def write_kafka(records: DataFrame, servers: str, topic: str | None = None) -> None:
     """Write ``key, value`` (and optional ``topic``/``partition``) rows to Kafka."""
     writer = records.write.format("kafka").option("kafka.bootstrap.servers", servers)

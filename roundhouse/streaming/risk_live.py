@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from roundhouse.functions.keys import kv_key
 from roundhouse.operators.kv import RISK_PREFIX, risk_records
 from roundhouse.schemas import RISK_FIELDS
+from roundhouse.session import set_job_conf
 from roundhouse.sources.topics import record_stream
 
 
@@ -28,6 +29,7 @@ def run_risk_feed_live(spark: SparkSession, source: str | DataFrame, store_dir:
                        max_files_per_trigger: int | None = None, prefix: str = RISK_PREFIX,
                        fields: list[str] = RISK_FIELDS, available_now: bool = True):
     """Start (or resume) the risk-feed stream."""
+    set_job_conf(spark)
     records = record_stream(spark, source, max_files_per_trigger)
     rows = risk_records(records, fields, dedupe=False).select(
         kv_key(prefix, F.col("_key")).alias("key"), "partition", "offset",

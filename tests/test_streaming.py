@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from roundhouse.operators import kv, netwin
-from roundhouse.schemas import RECORD_COLUMNS
+from roundhouse.schemas import RECORD_COLUMNS, RECORD_ID
 from roundhouse.sources.topics import read_records, read_records_stream
 from roundhouse.streaming.ledger_load import run_ledger_load
-from roundhouse.streaming.netwin_live import compact_changelog, run_netwin_live
+from roundhouse.sinks.topic import latest_records, publish_batch
+from roundhouse.streaming.netwin_live import compact_changelog, run_netwin_live, run_netwin_topic
 from roundhouse.streaming.risk_live import run_risk_feed_live, store_contents
 
 
@@ -101,3 +102,28 @@ def test_live_jobs_take_a_record_frame(spark, topic_parts, tmp_path):
     first = read_records(spark, src)
     assert compact_changelog(spark, f"{tmp_path}/log").count() == netwin.player_game_netwin(first).count()
     assert store_contents(spark, f"{tmp_path}/store").count() == kv.risk_feed(first).count()
+
+
+def test_published_totals_count_every_record_and_replays_add_nothing(spark, topic_parts, tmp_path):
+    whole, folder = topic_parts
+    tmp = str(tmp_path)
+    batches = []
+
+    def publish(totals, batch):
+        publish_batch(totals, f"{tmp}/topic", "totals", batch)
+        first = spark.read.parquet(f"{tmp}/topic").select(*RECORD_ID, "key", "value").collect()
+        publish_batch(totals, f"{tmp}/topic", "totals", batch)  # as after a stop before the commit
+        again = spark.read.parquet(f"{tmp}/topic")
+        assert sorted(first) == sorted(again.select(*RECORD_ID, "key", "value").collect())
+        assert again.select(*RECORD_ID).distinct().count() == len(first)
+        batches.append(batch)
+
+    for n in (1, 3, 3):
+        run_netwin_topic(spark, _staged(folder, tmp, n), publish, f"{tmp}/ckpt", max_files_per_trigger=1)
+    whole.coalesce(1).write.mode("append").parquet(f"{tmp}/source")  # every record comes again
+    run_netwin_topic(spark, f"{tmp}/source", publish, f"{tmp}/ckpt")
+    assert len(batches) == 4
+    last = latest_records(spark.read.parquet(f"{tmp}/topic"))
+    live = {r["key"].decode(): float(r["value"]) for r in last.collect()}
+    once = netwin.netwin_totals(netwin.keyed_rounds(whole.withColumn("topic", F.expr("uuid()"))))
+    assert live == pytest.approx({k: 2 * v for k, v in _as_dict(once, "player_game_key", "net_win").items()}, abs=1e-6)
