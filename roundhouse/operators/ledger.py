@@ -26,9 +26,12 @@ def new_rows(conformed: DataFrame, existing: DataFrame) -> DataFrame:
     anti-join on the key, then the earliest record per id is kept.  Running
     again after appending the result adds nothing.
     """
-    fresh = conformed.join(existing.select(LEDGER_KEY), LEDGER_KEY, "left_anti")
-    return earliest_per_round(fresh.select(*ARRIVAL_ORDER, *LEDGER_COLUMN_NAMES)).select(
-        *LEDGER_COLUMN_NAMES)
+    return first_rows(conformed.join(existing.select(LEDGER_KEY), LEDGER_KEY, "left_anti"))
+
+
+def first_rows(conformed: DataFrame) -> DataFrame:
+    """The earliest ledger row of each round id."""
+    return earliest_per_round(conformed.select(*ARRIVAL_ORDER, *LEDGER_COLUMN_NAMES)).select(*LEDGER_COLUMN_NAMES)
 
 
 def ledger_new_rows(records: DataFrame, existing: DataFrame) -> DataFrame:

@@ -52,9 +52,10 @@ def repair(dead_letters: DataFrame) -> DataFrame:
                           F.col("key.reason").alias("reason"), *[c for c in checked.columns if c not in ("key", "value")])
 
 
-def redriven_rows(repaired: DataFrame, existing: DataFrame) -> DataFrame:
-    """Ledger rows that repaired dead letters add, with the ``error`` each had: one per new round id."""
+def redriven_rows(repaired: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """Ledger rows that repaired dead letters add, with the ``error`` each had: one per round id not in ``existing``."""
     good = repaired.filter(F.col("error").isNull()).select(
         *ARRIVAL_ORDER, *LEDGER_COLUMN_NAMES, F.col("reason").alias("error"))
-    fresh = good.join(existing.select(LEDGER_KEY), LEDGER_KEY, "left_anti")
-    return earliest_per_round(fresh).select(*LEDGER_COLUMN_NAMES, "error")
+    if existing is not None:
+        good = good.join(existing.select(LEDGER_KEY), LEDGER_KEY, "left_anti")
+    return earliest_per_round(good).select(*LEDGER_COLUMN_NAMES, "error")

@@ -380,7 +380,7 @@ def risk_feed_ttl(spark: SparkSession, data_dir: str, ttl_days: int | None = 7)
     return _kv_folder(spark, kv.risk_feed_ttl(records(spark, data_dir), ttl), "risk-feed-ttl")
 
 
-def risk_store_load(spark: SparkSession, data_dir: str, buckets: int = 64) -> DataFrame:
+def risk_store_load(spark: SparkSession, data_dir: str, buckets: int = 32) -> DataFrame:
     """The risk feed set in a store that already holds keys, which is first restored from its write log.
 
     ``set_by_feed`` tells the keys that the feed carries from those it left alone.

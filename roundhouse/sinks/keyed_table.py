@@ -18,7 +18,7 @@ def bucket_of(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def _sub_folders(spark: SparkSession, path: str, name: str) -> dict[int, str]:
+def numbered_folders(spark: SparkSession, path: str, name: str) -> dict[int, str]:
     """The folders ``<name>=<number>`` in ``path``, by number."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -40,21 +40,21 @@ class KeyedTable:
     as many as keep a bucket at some hundred megabytes.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: str = "key", buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str = "key", buckets: int = 32):
         self.spark, self.key = spark, key
         self.schema = T.StructType.fromDDL(schema)
-        self.buckets = next(iter(_sub_folders(spark, path, "buckets")), buckets)
+        self.buckets = next(iter(numbered_folders(spark, path, "buckets")), buckets)
         self.path = f"{path}/buckets={self.buckets}"
 
     def folders(self) -> dict[int, str]:
         """The folder that holds each bucket's rows."""
         found: dict[int, str] = {}
-        writes = _sub_folders(self.spark, self.path, "write")
+        writes = numbered_folders(self.spark, self.path, "write")
         for n in sorted(writes, reverse=True):
             if len(found) == self.buckets:
                 break
             if _is_complete(self.spark, writes[n]):
-                found = _sub_folders(self.spark, writes[n], "bucket") | found
+                found = numbered_folders(self.spark, writes[n], "bucket") | found
         return found
 
     def read(self, buckets: list[int] | None = None) -> DataFrame:
@@ -85,7 +85,7 @@ class KeyedTable:
             return []
         kept = self.read(touched).join(rows.select(self.key), self.key, "left_anti").withColumn(
             "bucket", bucket_of(F.col(self.key), self.buckets))
-        number = max(_sub_folders(self.spark, self.path, "write"), default=-1) + 1
+        number = max(numbered_folders(self.spark, self.path, "write"), default=-1) + 1
         (new.where(F.col("bucket").isin(touched)).unionByName(kept)
          .repartition("bucket").sortWithinPartitions("bucket", self.key)
          .write.partitionBy("bucket").parquet(f"{self.path}/write={number}"))

@@ -8,7 +8,9 @@ import pytest
 from roundhouse.operators.conform import conform_to_ledger, ledger_dead_letters
 from roundhouse.operators.ledger import add_column
 from roundhouse.schemas import LEDGER_COLUMN_NAMES
-from roundhouse.streaming.ledger_load import load_batch, redrive_dead_letters
+from roundhouse.sinks.key_index import KeyIndex
+from roundhouse.sinks.table import append_parquet
+from roundhouse.streaming.ledger_load import load_batch, load_staged, redrive_dead_letters, run_ledger_load
 from tests.rounds import GOLDEN, envelope, frame, golden_records, payload, record
 
 
@@ -50,6 +52,10 @@ def test_redrive_repairs_only_clear_faults(spark, scratch_dir):
     assert all(r["value"] == values[r["offset"]] and r["error"] for r in left)
     assert spark.read.parquet(table).count() == 5
     assert redrive_dead_letters(spark, dead, table, f"{scratch_dir}/second").count() == 0
+    table = _ledger(spark, f"{scratch_dir}/indexed", golden_records()[5:])
+    index = KeyIndex(spark, f"{scratch_dir}/keys", spark.read.parquet(table), buckets=8)
+    again = [redrive_dead_letters(spark, dead, table, f"{scratch_dir}/{n}", index=index).count() for n in ("third", "fourth")]
+    assert again == [4, 0] and spark.read.parquet(table).count() == 5
 
 
 def test_strict_load_writes_nothing_on_a_conflict(spark, scratch_dir):
@@ -67,3 +73,75 @@ def test_load_fills_an_added_column(spark, scratch_dir):
     load_batch(spark, frame(spark, golden_records()), 0, table, f"{scratch_dir}/dead", defaults={"channel": "web"})
     rows = spark.read.parquet(table).collect()
     assert len(rows) == len(GOLDEN) and {r["channel"] for r in rows} == {"web"}
+
+
+def _topic(spark, path, *files):
+    """A topic folder of one file per list of records, in order of arrival."""
+    for rows in files:
+        frame(spark, rows).coalesce(1).write.mode("append").parquet(path)
+    return path
+
+
+def test_indexed_load_reads_only_the_keys_it_may_meet(spark, scratch_dir):
+    table = _ledger(spark, f"{scratch_dir}/ledger", golden_records()[:2])
+    index = KeyIndex(spark, f"{scratch_dir}/keys", spark.read.parquet(table), buckets=64)
+    rows = conform_to_ledger(frame(spark, golden_records()[1:4])).select(*LEDGER_COLUMN_NAMES)
+    near = index.near(rows)
+    assert near.select("bucket").distinct().count() <= 3
+    fresh = index.unwritten(rows, "first", spark.read.parquet(table))
+    plan = fresh._jdf.queryExecution().toString()
+    assert "/keys" in plan and "/ledger" not in plan and {r["round_id"] for r in fresh.collect()} == {"R-0-3", "R-1-4"}
+
+
+@pytest.mark.parametrize("written", ["nothing", "keys", "keys and rows"])
+def test_indexed_load_completes_what_a_stopped_one_began(spark, scratch_dir, written):
+    table = _ledger(spark, f"{scratch_dir}/ledger", golden_records()[:1])
+    index = KeyIndex(spark, f"{scratch_dir}/keys", spark.read.parquet(table), buckets=4)
+    batch, dead = frame(spark, [*golden_records(), *golden_records()]), f"{scratch_dir}/dead"
+
+    def stops(rows, path):
+        if written == "keys and rows":
+            append_parquet(rows, path)
+        raise OSError("stopped for the test")
+
+    if written != "nothing":
+        with pytest.raises(OSError):
+            load_batch(spark, batch, 0, table, dead, retries=0, append=stops, index=index)
+    for batch_id in (0, 0, 1):
+        load_batch(spark, batch, batch_id, table, dead, index=index)
+        assert sorted(r["round_id"] for r in spark.read.parquet(table).collect()) == sorted(g[0] for g in GOLDEN)
+
+
+@pytest.mark.parametrize("indexed", [False, True])
+def test_a_conflict_in_the_last_batch_leaves_the_ledger_as_it_was(spark, scratch_dir, indexed):
+    rows, work = golden_records(), scratch_dir
+    table = _ledger(spark, f"{work}/ledger", rows[:1])
+    index = KeyIndex(spark, f"{work}/keys", spark.read.parquet(table)) if indexed else None
+    source = _topic(spark, f"{work}/topic", rows[1:3], rows[3:4], [record("{broken", 8), record(rows[1][1], 9, seconds=9)])
+    job = lambda: run_ledger_load(spark, source, table, f"{work}/dead", f"{work}/ckpt", max_files_per_trigger=1,
+                                  stage_dir=f"{work}/stage", strict=True, index=index)
+    for _ in range(2):
+        with pytest.raises(ValueError, match="R-0-2"):
+            job()
+        assert spark.read.parquet(table).count() == 1 and not os.path.exists(f"{work}/dead")
+    load_staged(spark, f"{work}/stage", table, f"{work}/dead", strict=False, index=index)
+    assert spark.read.parquet(table).count() == 4 and spark.read.parquet(f"{work}/dead").count() == 1
+    _topic(spark, source, rows[4:])
+    for _ in range(2):
+        job()
+        assert spark.read.parquet(table).count() == 6
+
+
+def test_a_repeated_field_name_is_kept_in_any_session(spark, scratch_dir):
+    twice = envelope(payload(GOLDEN[0])).replace('"currency":"CNY"', '"currency":"USD","currency":"CNY"')
+    source = _topic(spark, f"{scratch_dir}/topic", [record(twice, 0)])
+    table = _ledger(spark, f"{scratch_dir}/ledger")
+    session = spark.newSession()
+    session.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    run_ledger_load(session, source, table, f"{scratch_dir}/dead", f"{scratch_dir}/ckpt")
+    assert [r["currency"] for r in spark.read.parquet(table).collect()] == ["CNY"]
+
+
+def test_a_time_with_a_line_break_is_a_dead_letter(spark):
+    late = record(envelope(_changed(0, round_time="2024-01-01 00:00:00\n")), 0)
+    assert [r["error"] for r in ledger_dead_letters(frame(spark, [late])).collect()] == ["bad_timestamp"]
