@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Leading word of schema_of_variant() -> JSON kind.
-_KIND_OF_TYPE = {
+KIND_OF_TYPE = {
     "VOID": "null", "STRING": "string", "BOOLEAN": "boolean",
     "BIGINT": "integer", "INT": "integer", "SMALLINT": "integer", "TINYINT": "integer",
     "DECIMAL": "decimal", "DOUBLE": "double", "FLOAT": "double",
@@ -24,7 +24,7 @@ def json_kind(v: Column) -> Column:
     exponent notation parses as DOUBLE.  The value is referenced once, so the
     expression stays cheap when the optimizer inlines it.
     """
-    kinds = F.create_map(*[F.lit(x) for kv in _KIND_OF_TYPE.items() for x in kv])
+    kinds = F.create_map(*[F.lit(x) for kv in KIND_OF_TYPE.items() for x in kv])
     leading_word = F.substring_index(F.substring_index(F.schema_of_variant(v), "(", 1), "<", 1)
     return F.try_element_at(kinds, leading_word)
 

@@ -20,10 +20,12 @@ Error codes, in the order they are tested:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roundhouse.functions.jsontypes import json_kind, json_type_name
+from roundhouse.functions.jsontypes import KIND_OF_TYPE, json_kind, json_type_name
 from roundhouse.schemas import (
     OPTIONAL_WHEN_UNDECLARED, RECORD_COLUMNS, RECORD_ID, ROUND_FIELDS)
 from roundhouse.sources.topics import distinct_records
@@ -45,8 +47,10 @@ def _payload_field(name: str) -> Column:
     return F.col("_payload").getField(name)
 
 
-def _kind(name: str) -> Column:
-    return F.col(f"_k_{name}")
+def _is_a(name: str, wire: str) -> Column:
+    """Whether the field, which is present, has a JSON type that ``wire`` accepts."""
+    names = [t for t, kind in KIND_OF_TYPE.items() if kind in _ACCEPTS[wire]]
+    return reduce(lambda a, b: a | b, [F.col(f"_type_{name}").startswith(t) for t in names])
 
 
 def _pin(df: DataFrame, **exprs: Column) -> DataFrame:
@@ -66,8 +70,7 @@ def parse_envelopes(records: DataFrame) -> DataFrame:
 
     ``_doc`` is the value as VARIANT when it is one complete UTF-8 JSON object,
     else NULL; ``_payload`` is the payload as a struct of VARIANT fields (NULL
-    when there is no payload object); ``_declared`` lists the field names the
-    envelope's schema declares; ``_k_<field>`` is each payload field's JSON kind.
+    when there is no payload object).
     """
     text = F.col("value").cast("string")
     trimmed = F.expr(f"trim(BOTH '{_JSON_WS}' FROM CAST(value AS STRING))")
@@ -80,42 +83,32 @@ def parse_envelopes(records: DataFrame) -> DataFrame:
     out = _pin(records, _sealed=parsed)
     out = _pin(out, _doc=F.when(F.try_variant_get("_sealed", "$[1]", "bigint") == seal,
                                 F.try_variant_get("_sealed", "$[0]", "variant"))).drop("_sealed")
-    out = _pin(out,
-               _payload=F.try_variant_get("_doc", "$.payload", _PAYLOAD_STRUCT),
-               _declared=F.try_variant_get(
-                   "_doc", "$.schema.fields", "array<struct<field: string>>").getField("field"))
-    return _pin(out, **{f"_k_{n}": json_kind(_payload_field(n)) for n, _ in ROUND_FIELDS})
-
-
-def _field_status(name: str, wire: str) -> Column:
-    """``1missing``, ``2mismatch`` or ``3ok`` for one payload field (kind referenced once)."""
-    status = F.create_map(F.lit("null"), F.lit("1missing"),
-                          *[x for k in _ACCEPTS[wire] for x in (F.lit(k), F.lit("3ok"))])
-    found = F.coalesce(F.try_element_at(status, _kind(name)), F.lit("2mismatch"))
+    return _pin(out, _payload=F.try_variant_get("_doc", "$.payload", _PAYLOAD_STRUCT))
+
+
+def _is_missing(name: str) -> Column:
+    """Whether a payload field is absent, unless the envelope's schema allows that, or JSON null."""
+    kind = F.col(f"_type_{name}")
     if name in OPTIONAL_WHEN_UNDECLARED:
-        declared = F.coalesce(F.array_contains(F.col("_declared"), name), F.lit(False))
-        absent = F.when(declared, F.lit("1missing")).otherwise(F.lit("3ok"))
-    else:
-        absent = F.lit("1missing")
-    # try_element_at gives NULL for an absent field (NULL kind).
-    return F.when(_kind(name).isNull(), absent).otherwise(found)
+        # The schema is only read where the field is absent.
+        declared = F.try_variant_get("_doc", "$.schema.fields", "array<struct<field: string>>").getField("field")
+        return F.when(kind.isNull(), F.coalesce(F.array_contains(declared, name), F.lit(False))).otherwise(kind == "VOID")
+    return kind.isNull() | (kind == "VOID")
 
 
 def _error_code() -> Column:
-    worst = F.array_min(F.array(*[_field_status(n, t) for n, t in ROUND_FIELDS]))
-    field_error = F.try_element_at(
-        F.create_map(F.lit("1missing"), F.lit("missing_field"),
-                     F.lit("2mismatch"), F.lit("type_mismatch")), worst)
+    missing = reduce(lambda a, b: a | b, [_is_missing(n) for n, _ in ROUND_FIELDS])
+    mismatch = reduce(lambda a, b: a | b, [F.coalesce(~_is_a(n, t), F.lit(False)) for n, t in ROUND_FIELDS])
     return (F.when(F.col("value").isNull(), "null_value")
             .when(F.col("_doc").isNull(), "malformed_json")
             .when(F.col("_payload").isNull(), "missing_payload")
-            .otherwise(field_error))
+            .when(missing, "missing_field")
+            .when(mismatch, "type_mismatch"))
 
 
 def _typed(name: str, wire: str) -> Column:
-    """The field as its Spark type when its JSON kind is accepted, else NULL."""
-    return F.when(_kind(name).isin(_ACCEPTS[wire]),
-                  F.try_variant_get(_payload_field(name), "$", _SPARK_TYPE[wire]))
+    """The field as its Spark type when its JSON type is accepted, else NULL."""
+    return F.when(_is_a(name, wire), F.try_variant_get(_payload_field(name), "$", _SPARK_TYPE[wire]))
 
 
 def checked_rounds(records: DataFrame) -> DataFrame:
@@ -126,6 +119,7 @@ def checked_rounds(records: DataFrame) -> DataFrame:
     narrowing the columns.
     """
     parsed = parse_envelopes(records)
+    parsed = _pin(parsed, **{f"_type_{n}": F.schema_of_variant(_payload_field(n)) for n, _ in ROUND_FIELDS})
     typed = {n: _typed(n, t) for n, t in ROUND_FIELDS}
     typed["error"] = _error_code()
     return parsed.withColumns(typed).select(
