@@ -128,14 +128,15 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, cell: in
     """``vec_id, n_links, component_id`` for every row.
 
     Links join vectors of equal size with a cosine of at least ``threshold``.
-    Vectors without a direction have none.  Equal vectors are compared as one and
+    Vectors without a direction have none, and neither has a row without an id,
+    whose group is null.  Rows with the same id are each a vector.  Equal vectors are compared as one and
     counted as many.  A leaf with more than about ``cell`` vectors is dealt out to
     several tasks, so no task holds more than two cells.
     """
     spark = vectors.sparkSession
     reach = float(np.sqrt(2 - 2 * threshold))
     rows = vectors.select(F.col(id_column).cast("long").alias("vec_id"), F.col(vector_column).alias("embedding"))
-    nodes = written(rows.where("embedding is not null").groupBy("embedding").agg(
+    nodes = written(rows.where("embedding is not null and vec_id is not null").groupBy("embedding").agg(
         F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
     total = nodes.count()
     some = least_hashed(nodes, sample, total, "node").select("embedding").toArrow()["embedding"].combine_chunks()
@@ -205,7 +206,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, cell: in
         "embedding", "copies", "links", F.coalesce("component", "node").alias("component"))
     valid = F.expr("exists(embedding, x -> x <> 0) and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('Infinity'))")
     joined = rows.join(known, "embedding", "left")
-    alone = ~F.coalesce(valid, F.lit(False))
+    alone = F.col("vec_id").isNull() | ~F.coalesce(valid, F.lit(False))
     return joined.select(
         "vec_id",
         F.when(alone, F.lit(0)).otherwise(F.coalesce("links", F.lit(0)) + F.col("copies") - 1).cast("long").alias("n_links"),

@@ -75,6 +75,12 @@ def test_near_duplicate_vectors_equal_brute_force(spark):
         assert got == {i: (sum(i in e for e in links), best[i]) for i in range(len(rows))}
 
 
+def test_vectors_without_an_id_link_with_nothing(spark):
+    rows = [(1, [1.0, 2.0]), (None, [1.0, 2.0]), (2, [1.0, 2.01]), (None, [5.0, -1.0]), (None, None)]
+    found = embeddings.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    assert sorted(map(tuple, found.collect()), key=str) == [(1, 1, 1), (2, 1, 1), *[(None, 0, None)] * 3]
+
+
 def test_no_vectors(spark):
     assert embeddings.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 

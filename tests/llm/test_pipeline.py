@@ -35,6 +35,18 @@ def test_repeated_rows_and_rows_without_an_id_are_kept_once(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in found)
 
 
+def test_columns_called_like_the_stages_own_are_kept(spark):
+    # Made-up texts: the second repeats the first and goes on.
+    words = " ".join(f"w{i}" for i in range(150))
+    names = ["row_number", "n_removed", "kept", "component_id", "row"]
+    rows = [(1, words, "en", None, len(words), *names), (2, words + " and more" * 90, "en", None, 0, *names)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, "
+                                 + ", ".join(f"{c} string" for c in names))
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.cut_repeats):
+        found = stage(spark, docs, "").collect()
+        assert len(found) == 2 and all(r.asDict().keys() == set(docs.columns) and list(r[5:]) == names for r in found)
+
+
 def test_classifier_stages_decide_alike_with_and_without_an_id(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     docs = table(spark, folder, "documents")
