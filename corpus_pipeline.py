@@ -35,10 +35,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Of equal rows one is kept.  A document without an id is kept only where none
     of its group has one.
     """
-    rows = numbered(docs)
-    groups = simhash.near_duplicate_groups(rows, "row_number", shingle_words=3, max_bits=2)
+    own = [f"own_{c}" for c in docs.columns]  # so that no column is called like the row number
+    rows = numbered(docs.toDF(*own), "own_doc_id", "own_text")
+    groups = simhash.near_duplicate_groups(rows, "row_number", "own_text", shingle_words=3, max_bits=2)
     kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row_number"))
-    return rows.join(kept, "row_number", "left_semi").select(docs.columns)
+    return rows.join(kept, "row_number", "left_semi").select(own).toDF(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,8 +49,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     stay as they are, null included.
     """
     found = suffixes.remove_repeats(docs, 400, keep_first=True, as_text=True, with_row=True)
-    return found.select(F.col("kept").alias("text"), "n_removed", "row.*").withColumn(
-        "n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
+    changed = {"text": F.col("kept"), "n_chars": F.when(F.col("n_removed") > 0, F.length("kept").cast("long")).otherwise(
+        F.col("row").getField("n_chars"))}
+    return found.select(*[changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
