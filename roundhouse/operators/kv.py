@@ -124,13 +124,17 @@ def expire(writes: DataFrame, as_of: str, ttl_seconds: int = 7 * 86400,
                       | (F.col("expires_at") > F.lit(as_of).cast("timestamp")))
 
 
+def player_flag(value: Column) -> Column:
+    """The text in field ``flag`` of a JSON object; NULL where there is none."""
+    flag = F.try_variant_get(F.try_parse_json(value), "$.flag", "variant")
+    return F.when(F.schema_of_variant(flag) == "STRING", F.try_variant_get(flag, "$", "string"))
+
+
 def blocked_players(writes: DataFrame, prefix: str = PLAYER_PREFIX) -> DataFrame:
     """Players whose current ``risk:player:<id>`` value is an object with flag "block"."""
     cur = current_state(writes.filter(F.col("key").startswith(prefix)))
     player = F.expr(f"substring(key, {len(prefix) + 1})")
-    flag = F.try_variant_get(F.try_parse_json("value"), "$.flag", "variant")
-    is_block = (F.schema_of_variant(flag) == "STRING") & (
-        F.try_variant_get(flag, "$", "string") == "block")
+    is_block = player_flag(F.col("value")) == "block"
     return (cur.filter(player.rlike(r"\A[0-9]+\z"))
             .filter(F.coalesce(is_block, F.lit(False)))
             .select(player.try_cast("bigint").alias("player_id"),

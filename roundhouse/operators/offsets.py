@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roundhouse.operators.ordered import running_sum
 from roundhouse.schemas import RECORD_COLUMNS, RECORD_ID
-from roundhouse.sources.topics import distinct_records
+from roundhouse.sources.topics import distinct_payloads, distinct_records
 
 # Offsets are grouped in buckets of 2**20 when counting records above a commit.
 OFFSET_BUCKET_BITS = 20
@@ -86,7 +86,7 @@ def resume_from_commits(records: DataFrame, commits: DataFrame,
     for s in starts.collect():
         records = records.filter((F.col("topic") != s["topic"]) | (F.col("partition") != s["partition"])
                                  | (F.col("offset") >= s["_start"]))
-    return distinct_records(records.select(*RECORD_COLUMNS))
+    return distinct_payloads(records.select(*RECORD_COLUMNS))
 
 
 def partition_skew(records: DataFrame) -> DataFrame:

@@ -45,6 +45,27 @@ def running_sums(df: DataFrame, keys: list[str], order: list[str], sums: dict[st
             .drop("_bucket", *[f"_before_{o}" for o in sums]))
 
 
+def running_max(df: DataFrame, keys: list[str], order: list[str], value: Column, out: str,
+                bucket: Column, before: bool = False) -> DataFrame:
+    """Add ``out`` = the greatest ``value`` so far per ``keys`` in ``order``.
+
+    With ``before`` the row itself does not count, so a struct that begins with
+    the ``order`` columns gives the row before.  ``bucket`` and null keys are as
+    in :func:`running_sums`.
+    """
+    b = df.withColumns({"_bucket": bucket, "_value": value})
+    for column in (*keys, "_bucket"):
+        b = b.where(F.col(column).isNotNull())
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = b.groupBy(*keys, "_bucket").agg(F.max("_value").alias("_most")).select(
+        *keys, "_bucket", F.max("_most").over(earlier).alias("_before"))
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, -1 if before else Window.currentRow)
+    return (b.join(buckets, [*keys, "_bucket"])
+            .withColumn(out, F.greatest("_before", F.max("_value").over(inside)))
+            .drop("_bucket", "_value", "_before"))
+
+
 def session_starts(df: DataFrame, key: str, ts: str, gap_seconds: int,
                    bucket_unit: str = "hour") -> DataFrame:
     """Add ``session_start``: the start of the idle-gap session each row belongs to.

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roundhouse.operators import (
-    alerts, conform, decode, encode, kv, ledger, netwin, offsets, quality, reports, sketches, transforms)
+    alerts, conform, decode, encode, history, kv, ledger, netwin, offsets, quality, reports, sketches, transforms)
 from roundhouse.schemas import RECORD_COLUMNS, ROUND_FIELDS
 from roundhouse.session import set_job_conf, work_dir, written
 from roundhouse.sinks import topic as topic_sink
-from roundhouse.sources.topics import distinct_records, read_records, read_topics as _read_topics
+from roundhouse.sources.topics import distinct_payloads, read_records, read_topics as _read_topics
 
 
 def _path(data_dir: str, table: str) -> str:
@@ -355,6 +355,28 @@ def settlement_adjustments(spark: SparkSession, data_dir: str, close_after_hours
     return alerts.settlement_adjustments(rounds, close_after_hours)
 
 
+def house_reserve_by_game(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reserve that paying each game's winners has needed so far."""
+    return history.house_reserve(table(spark, data_dir, "ledger_rounds"))
+
+
+def payout_shift_by_game(spark: SparkSession, data_dir: str, change_time: str = "2026-03-16 00:00:00",
+                         alpha: float = 0.01) -> DataFrame:
+    """Games that pay differently since a given moment, by their whole payout distribution."""
+    rounds = settled(spark, data_dir, "game_code", "bet_amount", "net_win", "round_time")
+    return history.payout_shift(written(history.payout_counts(rounds, change_time), "payout-counts"), alpha)
+
+
+def round_risk_features(spark: SparkSession, data_dir: str, window_hours: int = 24) -> DataFrame:
+    """Every ledger round with the player's play in the hours before it, as input for risk models."""
+    return history.round_risk_features(table(spark, data_dir, "ledger_rounds"), window_hours * 3600)
+
+
+def risk_flag_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods players spent under each risk flag, with their play, to judge whether flags work."""
+    return history.flag_periods(table(spark, data_dir, "kv_writes"), table(spark, data_dir, "ledger_rounds"))
+
+
 # --- the key-value risk store --------------------------------------------------
 
 def _kv_folder(spark: SparkSession, entries: DataFrame, name: str) -> DataFrame:
@@ -437,7 +459,7 @@ def route_records(spark: SparkSession, data_dir: str, template: str = "${topic}"
                   pattern: str | None = "^slot_(.*)$",
                   replacement: str | None = "ledger_$1") -> DataFrame:
     """Target table of each record, delivered into one folder per target."""
-    recs = distinct_records(records(spark, data_dir))
+    recs = distinct_payloads(records(spark, data_dir))
     routed = recs.withColumn("target", transforms.route(F.col("topic"), template, pattern,
                                                         replacement))
     path = work_dir(spark, "routed")
@@ -508,6 +530,15 @@ def risk_feed_live(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_contents(spark, f"{work}/store")
 
 
+def topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic archived by day as a stream, and what each day of the archive holds."""
+    from roundhouse.streaming.archive import archive_contents, run_archive
+    work = work_dir(spark, "topic-archive")
+    for _ in range(2):
+        run_archive(spark, _path(data_dir, "round_messages"), f"{work}/archive", f"{work}/checkpoint")
+    return archive_contents(spark, f"{work}/archive")
+
+
 def _append_stream(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
     work = work_dir(spark, name)
     query = (frame.writeStream.outputMode("append").format("parquet")

@@ -564,3 +564,78 @@ SELECT group_id, topic, date_trunc('hour', ts) AS hour, count(*) AS records,
        max(epoch_us(delivered) - epoch_us(ts)) / 1e6 AS max_delay_seconds
 FROM waited GROUP BY 1, 2, 3
 """
+
+HOUSE_RESERVE_BY_GAME = """
+WITH run AS (
+  SELECT *, sum(bet_amount - net_win) OVER w AS result FROM ledger_rounds
+  WINDOW w AS (PARTITION BY game_code ORDER BY round_time, round_id ROWS UNBOUNDED PRECEDING)
+), fell AS (
+  SELECT *, greatest(0, max(result) OVER w) - result AS fall FROM run
+  WINDOW w AS (PARTITION BY game_code ORDER BY round_time, round_id ROWS UNBOUNDED PRECEDING)
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY game_code ORDER BY fall DESC, round_time, round_id) AS deepest,
+         sum(bet_amount - net_win) OVER (PARTITION BY game_code) AS final_result
+  FROM fell
+)
+SELECT game_code, fall AS reserve, CASE WHEN fall > 0 THEN round_id END AS low_round_id,
+       CASE WHEN fall > 0 THEN round_time END AS low_time, final_result
+FROM ranked WHERE deepest = 1
+"""
+
+PAYOUT_SHIFT_BY_GAME = CHECKED + """
+, paid AS (
+  SELECT game_code, CAST(net_win * 100 AS DOUBLE) / CAST(bet_amount * 100 AS DOUBLE) AS multiple,
+         round_time < TIMESTAMP '2026-03-16 00:00:00' AS old
+  FROM settled WHERE bet_amount > 0
+), upto AS (
+  SELECT game_code, count(*) FILTER (old) OVER g AS n, count(*) FILTER (NOT old) OVER g AS m,
+         count(*) FILTER (old) OVER w AS a, count(*) FILTER (NOT old) OVER w AS b
+  FROM paid WINDOW g AS (PARTITION BY game_code),
+       w AS (PARTITION BY game_code ORDER BY multiple RANGE UNBOUNDED PRECEDING)
+)
+SELECT game_code, n AS old_rounds, m AS new_rounds, max(abs(a / n - b / m)) AS shift,
+       shift > sqrt(-ln(0.005) / 2 * (n + m) / (n * m)) AS changed
+FROM upto WHERE n > 0 AND m > 0 GROUP BY 1, 2, 3
+"""
+
+ROUND_RISK_FEATURES = """
+SELECT r.round_id, any_value(r.player_id) AS player_id, any_value(r.round_time) AS round_time,
+       count(h.round_id) FILTER (near) AS rounds_before, coalesce(sum(h.bet_amount) FILTER (near), 0) AS bet_before,
+       coalesce(sum(h.net_win - h.bet_amount) FILTER (near), 0) AS net_before,
+       max(h.net_win) FILTER (near) AS largest_win_before,
+       CAST(epoch(any_value(r.round_time)) - epoch(max(h.round_time)) AS DOUBLE) AS seconds_since_previous
+FROM ledger_rounds r LEFT JOIN (SELECT * FROM ledger_rounds) h
+  ON h.player_id = r.player_id AND h.round_time < r.round_time,
+  LATERAL (SELECT h.round_time >= r.round_time - INTERVAL 24 HOURS AS near)
+GROUP BY r.round_id
+"""
+
+RISK_FLAG_PERIODS = """
+WITH flags AS (
+  SELECT TRY_CAST(key[13:] AS BIGINT) AS player_id, written_at,
+         CASE WHEN json_valid(value) AND json_type(value, '$.flag') = 'VARCHAR'
+              THEN json_extract_string(value, '$.flag') END AS flag
+  FROM kv_writes WHERE regexp_full_match(key, 'risk:player:(0|[1-9][0-9]*)') AND TRY_CAST(key[13:] AS BIGINT) IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY key, written_at ORDER BY value IS NOT NULL DESC, value DESC) = 1
+), changes AS (
+  SELECT * FROM flags
+  QUALIFY flag IS DISTINCT FROM lag(flag) OVER (PARTITION BY player_id ORDER BY written_at)
+), periods AS (
+  SELECT player_id, flag, written_at AS valid_from,
+         lead(written_at) OVER (PARTITION BY player_id ORDER BY written_at) AS valid_to
+  FROM changes
+)
+SELECT p.player_id, flag, valid_from, valid_to, count(round_id) AS rounds, coalesce(sum(bet_amount), 0) AS total_bet,
+       coalesce(sum(net_win - bet_amount), 0) AS player_net
+FROM periods p LEFT JOIN ledger_rounds r
+  ON r.player_id = p.player_id AND CAST(r.round_time AS TIMESTAMPTZ) >= valid_from
+     AND (valid_to IS NULL OR CAST(r.round_time AS TIMESTAMPTZ) < valid_to)
+WHERE flag IS NOT NULL GROUP BY ALL
+"""
+
+TOPIC_ARCHIVE = """
+WITH rec AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" AS ts, value FROM round_messages)
+SELECT topic, CAST(ts AS DATE) AS day, "partition", count(*) AS records, min("offset") AS first_offset,
+       max("offset") AS last_offset, CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS value_bytes
+FROM rec GROUP BY 1, 2, 3
+"""

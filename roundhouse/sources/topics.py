@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roundhouse.schemas import RECORD_COLUMNS, RECORD_ID, RECORD_SCHEMA
+from roundhouse.session import written
 
 
 # Setting: the number of partitions to deal scanned records out to.
@@ -77,7 +78,7 @@ def read_topics(records: DataFrame, topics: list[str]) -> DataFrame:
     Over Kafka this is ``subscribe="a,b"``; over stored records, a filter that
     parquet pushes down to the scan.
     """
-    return distinct_records(records.filter(F.col("topic").isin(list(topics))))
+    return distinct_payloads(records.filter(F.col("topic").isin(list(topics))))
 
 
 def record_stream(spark: SparkSession, source: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -99,6 +100,18 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.distinct()
 
 
+def distinct_payloads(records: DataFrame) -> DataFrame:
+    """As :func:`distinct_records` for whole records, without a shuffle of all their payloads.
+
+    Ids that come more than once are found on the id columns alone and written, so
+    that Spark knows their size and broadcasts them where they are few.  Only
+    payloads of those ids are then compared.
+    """
+    repeated = written(records.groupBy(*RECORD_ID).count().where("count > 1").select(*RECORD_ID), "repeated-records")
+    return records.join(repeated, RECORD_ID, "left_anti").unionByName(
+        records.join(repeated, RECORD_ID, "left_semi").distinct()).select(records.columns)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from roundhouse.operators.ordered import running_sum, session_starts
+from roundhouse.operators.ordered import running_max, running_sum, session_starts
 
 
 def _rows(seed=7, n=3000):
@@ -50,3 +50,19 @@ def test_sessions_match_brute_force(spark, gap):
             expected[r[0]] = start
             prev = r[2]
     assert got == expected
+
+
+def test_running_max_gives_the_greatest_so_far_and_the_row_before(spark):
+    rows = _rows()
+    df = spark.createDataFrame(rows, "id long, key string, t timestamp_ntz, v double")
+    hour = F.date_trunc("hour", "t")
+    most = {r["id"]: r["most"] for r in running_max(df, ["key"], ["t", "id"], F.col("v"), "most", hour).collect()}
+    last = {r["id"]: r["last"] for r in running_max(
+        df, ["key"], ["t", "id"], F.struct("t", "id", "v"), "last", hour, before=True).collect()}
+    for key in {r[1] for r in rows}:
+        so_far, previous = None, None
+        for i, _, _, v in sorted((r for r in rows if r[1] == key), key=lambda r: (r[2], r[0])):
+            so_far = v if so_far is None else max(so_far, v)
+            assert most[i] == so_far
+            assert (last[i] and last[i]["id"]) == previous
+            previous = i

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roundhouse.operators import kv, netwin
 from roundhouse.schemas import RECORD_COLUMNS, RECORD_ID
 from roundhouse.sources.topics import read_records, read_records_stream
+from roundhouse.streaming.archive import archive_contents, read_archive, run_archive
 from roundhouse.streaming.ledger_load import run_ledger_load
 from roundhouse.sinks.topic import latest_records, publish_batch
 from roundhouse.streaming.netwin_live import compact_changelog, run_netwin_live, run_netwin_topic
@@ -127,3 +128,19 @@ def test_published_totals_count_every_record_and_replays_add_nothing(spark, topi
     live = {r["key"].decode(): float(r["value"]) for r in last.collect()}
     once = netwin.netwin_totals(netwin.keyed_rounds(whole.withColumn("topic", F.expr("uuid()"))))
     assert live == pytest.approx({k: 2 * v for k, v in _as_dict(once, "player_game_key", "net_win").items()}, abs=1e-6)
+
+
+def test_archive_holds_every_record_once_across_restarts_and_repeats(spark, topic_parts, tmp_path):
+    whole, folder = topic_parts
+    tmp = str(tmp_path)
+    for n in (1, 3, 3):
+        run_archive(spark, _staged(folder, tmp, n), f"{tmp}/archive", f"{tmp}/ckpt", max_files_per_trigger=1)
+    # The same files under a new checkpoint come as new batches, and add nothing.
+    run_archive(spark, _staged(folder, tmp, 3), f"{tmp}/archive", f"{tmp}/ckpt2", max_files_per_trigger=1)
+    records = whole.distinct()
+    archived = read_archive(spark, f"{tmp}/archive")
+    assert archived.count() == records.count()
+    assert archived.exceptAll(records).isEmpty()
+    day = archive_contents(spark, f"{tmp}/archive").agg(F.min("day")).first()[0]
+    first = read_archive(spark, f"{tmp}/archive", last_day=str(day))
+    assert first.count() == records.where(F.to_date("timestamp") == F.lit(day)).count() > 0
