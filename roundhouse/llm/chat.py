@@ -34,6 +34,12 @@ class Mapping:
     fields: tuple[tuple[str, str], ...] = ()
     roles: tuple[tuple[str, str], ...] = ()
 
+    def paths(self) -> set[str]:
+        """The field paths that a record of this layout has."""
+        if self.turns is None:
+            return {f".{name}" for name, _ in self.fields}
+        return {f".{self.turns}[]{name}" for name in ("", f".{self.role}", f".{self.text}")}
+
 
 def field_paths(record: object, at: str = "") -> set[str]:
     """Nested field paths of a record; list items share one path."""
@@ -49,27 +55,25 @@ def schema_fingerprint(paths: set[str]) -> str:
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()[:16]
 
 
-def _layouts() -> dict[str, Mapping]:
-    examples: list[tuple[object, Mapping]] = [
-        ({"messages": [{"role": 0, "content": 0}]}, Mapping("messages", "role", "content")),
-        ({"conversations": [{"from": 0, "value": 0}]},
-         Mapping("conversations", "from", "value", roles=(("human", "user"), ("gpt", "assistant")))),
-        ({"turns": [{"role": 0, "text": 0}]}, Mapping("turns", "role", "text")),
-        ({"prompt": 0, "response": 0}, Mapping(fields=(("prompt", "user"), ("response", "assistant")))),
-        ({"prompt": 0, "completion": 0}, Mapping(fields=(("prompt", "user"), ("completion", "assistant")))),
-        ({"instruction": 0, "output": 0}, Mapping(fields=(("instruction", "user"), ("output", "assistant")))),
-        ({"instruction": 0, "input": 0, "output": 0},
-         Mapping(fields=(("instruction", "user"), ("input", "user"), ("output", "assistant")))),
-    ]
-    return {schema_fingerprint(field_paths(e)): m for e, m in examples}
-
-
-LAYOUTS = _layouts()
+MAPPINGS = [
+    Mapping("messages", "role", "content"),
+    Mapping("conversations", "from", "value", roles=(("human", "user"), ("gpt", "assistant"))),
+    Mapping("turns", "role", "text"),
+    Mapping(fields=(("prompt", "user"), ("response", "assistant"))),
+    Mapping(fields=(("prompt", "user"), ("completion", "assistant"))),
+    Mapping(fields=(("instruction", "user"), ("output", "assistant"))),
+    Mapping(fields=(("instruction", "user"), ("input", "user"), ("output", "assistant"))),
+]
+LAYOUTS = {schema_fingerprint(m.paths()): m for m in MAPPINGS}
 
 
 def canonical_turns(record: dict, layouts: dict[str, Mapping] = LAYOUTS) -> list[tuple[str, str]] | None:
-    """``(role, text)`` pairs of a record, or None if no mapping knows its layout."""
-    mapping = layouts.get(schema_fingerprint(field_paths(record)))
+    """``(role, text)`` pairs of a record, or None if no mapping knows its layout.
+
+    Fields that no mapping uses, such as an id beside the messages, do not count.
+    """
+    used = set().union(*(m.paths() for m in layouts.values()))
+    mapping = layouts.get(schema_fingerprint(field_paths(record) & used))
     if mapping is None:
         return None
     if mapping.turns is None:

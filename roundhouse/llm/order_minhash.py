@@ -11,19 +11,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Letters and signs that are frequent in scripts with and without spaces.  Long unsplit text is cut after them.
+_CUT_AFTER = r"aeiouAEIOU0-3\p{M}\p{P}的一是不了在有人这中のにはをたがでて"
 _POSITION = (1 << 27) - 1  # low bits of a packed k-mer: its place in the text
 
 
 def order_minhash(text: Column, k: int = 2, selected: int = 96, tuple_size: int = 2) -> Column:
     """The fingerprint of a text, an array of up to ``selected`` distinct 32-bit numbers.
 
-    Pieces lie between spaces and are cut after 64 characters, so text without
-    spaces has k-mers too.  A text of fewer than ``k`` pieces has one k-mer, a null or blank text none and
+    Pieces lie between white space.  Those over 64 characters are cut where their
+    content decides, so an insertion changes the pieces near it and no others.  A text of fewer than ``k`` pieces has one k-mer, a null or blank text none and
     an empty fingerprint.  Every occurrence of a k-mer has the same chance to be
     selected, so repeated passages weigh as much as they are long.
     """
-    cut = F.when(text.rlike("[^ ]{65}"), F.regexp_replace(text, "([^ ]{64})", "$1 ")).otherwise(text)
-    pieces = F.split(F.coalesce(cut, F.lit("")), " ")
+    text = F.coalesce(text, F.lit(""))
+    pieces = F.split(text, r"\s+")
+    cut = F.flatten(F.transform(pieces, lambda w: F.when(F.length(w) > 64, F.regexp_extract_all(
+        w, F.lit(rf"(?s)[^{_CUT_AFTER}]{{0,63}}."), F.lit(0))).otherwise(F.array(w))))
+    pieces = F.when(text.rlike(r"\S{65}"), cut).otherwise(pieces)
     hashes = F.transform(F.filter(pieces, lambda w: w != ""), lambda w: F.xxhash64(w))
 
     def packed(h: Column) -> Column:

@@ -10,8 +10,8 @@ have equal anchors, so only suffixes with the same anchor gram can match that fa
 * Where an anchor's whole context, all windows it stands for, recurs as it is,
   they are all copies.
 * Contexts that differ although their grams agree lie at the edge of a repeat.
-  One text of each goes to the gram's bucket, where suffix order, with previous
-  and next smaller positions in it, finds the earlier and later matches.
+  One text of each goes to the gram's bucket, where suffixes are sorted and previous
+  and next smaller positions in their order give the longest previous factors.
 """
 
 from __future__ import annotations
@@ -112,27 +112,62 @@ def _anchor_rows(length: int):
     return run
 
 
+def _match_before(position: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Each suffix's match with the nearest one before it in suffix order that has a smaller position.
+
+    ``common`` holds the match of each suffix with its neighbour before, 0 for the
+    first.  Tables hold the least position and match over 1, 2, 4... neighbours.
+    """
+    least, shared = [np.append(-1, position[:-1])], [common]
+    while 2 ** len(least) <= len(position):
+        half = 2 ** (len(least) - 1)
+        for tables, none in ((least, -1), (shared, 0)):
+            tables.append(np.append(np.full(half, none), np.minimum(tables[-1][half:], tables[-1][:-half])))
+    at, match = np.arange(len(position)), np.full(len(position), np.iinfo(np.int64).max)
+    for k in range(len(least) - 1, -1, -1):
+        skip = least[k][at] > position
+        match = np.where(skip, np.minimum(match, shared[k][at]), match)
+        at = at - skip * 2 ** k
+    return np.minimum(match, common[at])
+
+
+def longest_previous_factors(position: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The longest match of each suffix with one at a smaller position, all in suffix order.
+
+    It is that with the previous or the next smaller position in suffix order.
+    """
+    after = _match_before(position[::-1], np.append(common[1:], 0)[::-1])[::-1]
+    return np.maximum(_match_before(position, common), after)
+
+
 def copied_windows(texts: list[bytes], position: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Windows of ``length`` bytes in ``texts``, and whether each has an earlier and a later match.
 
     ``position`` orders the texts.  Returns each window's place (text number times
-    2^32 plus start) with the two answers.  Suffixes are sorted; where neighbours
-    share ``length`` bytes, the previous smaller position is the longest previous
-    factor's, and the next greater one is that of a later copy.
+    2^32 plus start) with the two answers: whether the longest previous factor of the
+    suffix that begins there reaches ``length``, and the same with positions reversed.
     """
-    count = np.array([len(t) - length + 1 for t in texts])
     size = np.array([len(t) for t in texts])
-    raw = np.frombuffer(b"".join(texts), np.uint8)
+    count = size - length + 1
     text = np.repeat(np.arange(len(texts)), count)
     start = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    at = np.repeat(np.cumsum(size) - size, count) + start
-    suffix = np.lib.stride_tricks.sliding_window_view(raw, length)[at].view(f"S{length}").ravel()
-    by_position = np.lexsort((start, position[text]))
-    order = by_position[np.argsort(suffix[by_position], kind="stable")]
-    same = suffix[order[1:]] == suffix[order[:-1]]
-    earlier, later = np.zeros(len(order), bool), np.zeros(len(order), bool)
-    earlier[order[1:]] = same
-    later[order[:-1]] = same
+    width = int(size.max())
+    padded = np.frombuffer(b"".join(t.ljust(2 * width, b"\0") for t in texts), np.uint8)
+    suffix = np.lib.stride_tricks.sliding_window_view(padded, width)[text * 2 * width + start]
+    left = size[text] - start  # a suffix ends with its text
+    order = np.argsort(suffix.view(f"S{width}").ravel())
+    common = np.zeros(len(order), np.int64)
+    for at in range(1, len(order), 4096):
+        here, before = order[at:at + 4096], order[at - 1:at + 4095][:len(order) - at]
+        differ = suffix[here] != suffix[before]
+        same = np.where(differ.any(axis=1), differ.argmax(axis=1), width)
+        common[at:at + 4096] = np.minimum(same, np.minimum(left[here], left[before]))
+    rank = np.empty(len(order), np.int64)
+    rank[np.lexsort((start, position[text]))] = np.arange(len(order))
+    rank = rank[order]
+    earlier, later = np.empty(len(order), bool), np.empty(len(order), bool)
+    earlier[order] = longest_previous_factors(rank, common) >= length
+    later[order] = longest_previous_factors(len(order) - 1 - rank, common) >= length
     return text * 2 ** 32 + start, earlier, later
 
 
@@ -147,7 +182,7 @@ def _ranges(doc: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
                                       names=["doc_id", "low", "high"])
 
 
-def _bucket_matches(length: int, keep_first: bool, enough: int = 1 << 20):
+def _bucket_matches(length: int, keep_first: bool, enough: int = 1 << 18):
     """Suffix order over whole buckets, which arrive sorted by gram."""
 
     def solve(rows: pa.Table) -> pa.RecordBatch:

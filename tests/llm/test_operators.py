@@ -198,6 +198,17 @@ def brute_repeats(texts, length, keep_first):
     return {i: bytes(b for k, b in enumerate(t) if k not in gone[i]) for i, t in enumerate(raw)}
 
 
+def test_longest_previous_factors_equal_brute_force():
+    rng = random.Random(12)
+    match = lambda a, b: next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    for _ in range(40):
+        text = "".join(rng.choice("ab") for _ in range(rng.randrange(1, 70)))
+        order = sorted(range(len(text)), key=lambda i: text[i:])
+        common = [0, *(match(text[a:], text[b:]) for a, b in zip(order, order[1:]))]
+        want = [max((match(text[j:], text[i:]) for j in range(i)), default=0) for i in order]
+        assert suffixes.longest_previous_factors(np.array(order), np.array(common)).tolist() == want
+
+
 @pytest.mark.parametrize("keep_first", [True, False])
 @pytest.mark.parametrize("bucket", [1, 2000])
 def test_removed_repeats_equal_brute_force(spark, keep_first, bucket, monkeypatch):
@@ -319,13 +330,23 @@ def test_repeated_lines_stay_like_their_edited_copies(spark):
     assert all(0.4 < x < 0.95 for x in got)
 
 
+def test_an_insertion_in_front_costs_little_likeness(spark):
+    rng = random.Random(13)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(7)) for _ in range(500)]
+    rows = [("\n".join(words), "new " + "\n".join(words)), ("".join(words), "n" + "".join(words)), ("z" * 200, "z" * 200)]
+    a, b = (order_minhash.order_minhash(F.col(c)) for c in "ab")
+    got = [r[0] for r in spark.createDataFrame(rows, "a string, b string").coalesce(1).select(order_minhash.likeness(a, b)).collect()]
+    assert min(got) > 0.9
+
+
 # Chat
 
 def test_layouts_become_the_same_turns():
     want = [("user", "hi"), ("assistant", "yo")]
     for record in ({"messages": [{"role": "user", "content": "hi"}, {"role": "assistant", "content": "yo"}]},
                    {"conversations": [{"from": "human", "value": "hi"}, {"from": "gpt", "value": "yo"}]},
-                   {"prompt": "hi", "response": "yo"}, {"instruction": "hi", "input": "", "output": "yo"}):
+                   {"prompt": "hi", "response": "yo"}, {"instruction": "hi", "input": "", "output": "yo"},
+                   {"id": 7, "messages": [{"role": "user", "content": "hi", "at": 1}, {"role": "assistant", "content": "yo"}]}):
         assert chat.canonical_turns(record) == want
     assert chat.canonical_turns({"unknown": 1}) is None
 
