@@ -6,6 +6,9 @@ holds a tenth of the data.  These helpers split each key into buckets that are
 monotone in the sort order (a time prefix), do the row-level work per
 (key, bucket), and connect buckets through a small per-bucket table whose
 window over the key has one row per bucket, not one per round.
+
+That table can have nearly as many rows as there are rounds, so it is merged and never
+broadcast: Spark takes rows cut out of parsed messages to be far fewer bytes than they are.
 """
 
 from __future__ import annotations
@@ -40,7 +43,7 @@ def running_sums(df: DataFrame, keys: list[str], order: list[str], sums: dict[st
         *[F.coalesce(F.sum(f"_in_{o}").over(before), F.lit(0)).alias(f"_before_{o}") for o in sums])
     inside = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    return (b.join(offsets, [*keys, "_bucket"])
+    return (b.join(offsets.hint("merge"), [*keys, "_bucket"])
             .withColumns({o: F.col(f"_before_{o}") + F.sum(v).over(inside) for o, v in sums.items()})
             .drop("_bucket", *[f"_before_{o}" for o in sums]))
 

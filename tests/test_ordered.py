@@ -6,7 +6,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from roundhouse.operators.alerts import loss_limit_breaches
+from roundhouse.operators.conform import settled_rounds
 from roundhouse.operators.ordered import running_max, running_sum, session_starts
+from tests.rounds import frame, golden_records
 
 
 def _rows(seed=7, n=3000):
@@ -66,3 +69,9 @@ def test_running_max_gives_the_greatest_so_far_and_the_row_before(spark):
             assert most[i] == so_far
             assert (last[i] and last[i]["id"]) == previous
             previous = i
+
+
+def test_bucket_totals_of_parsed_messages_are_not_broadcast(spark):
+    breaches = loss_limit_breaches(settled_rounds(frame(spark, golden_records())), limit=10)
+    assert "Broadcast" not in breaches._jdf.queryExecution().executedPlan().toString()
+    assert [(r["player_id"], r["round_id"], r["later_rounds"]) for r in breaches.collect()] == [(7, "R-0-1", 2)]
