@@ -64,7 +64,7 @@ def running_max(df: DataFrame, keys: list[str], order: list[str], value: Column,
         *keys, "_bucket", F.max("_most").over(earlier).alias("_before"))
     inside = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, -1 if before else Window.currentRow)
-    return (b.join(buckets, [*keys, "_bucket"])
+    return (b.join(buckets.hint("merge"), [*keys, "_bucket"])
             .withColumn(out, F.greatest("_before", F.max("_value").over(inside)))
             .drop("_bucket", "_value", "_before"))
 
@@ -107,7 +107,7 @@ def session_starts(df: DataFrame, key: str, ts: str, gap_seconds: int,
     buckets = buckets.select(
         key, "_bucket",
         F.when(F.col("_first_starts"), F.col("_bmin")).otherwise(carried).alias("_inherited"))
-    return (b.join(buckets, [key, "_bucket"])
+    return (b.join(buckets.hint("merge"), [key, "_bucket"])
             .withColumn("session_start", F.coalesce("_local_start", "_inherited"))
             .drop("_bucket", "_inner_start", "_local_start", "_bmin", "_bmax", "_blast",
                   "_inherited"))

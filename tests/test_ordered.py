@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from roundhouse.operators.alerts import loss_limit_breaches
 from roundhouse.operators.conform import settled_rounds
+from roundhouse.operators.netwin import netwin_changelog
 from roundhouse.operators.ordered import running_max, running_sum, session_starts
 from tests.rounds import frame, golden_records
 
@@ -75,3 +76,10 @@ def test_bucket_totals_of_parsed_messages_are_not_broadcast(spark):
     breaches = loss_limit_breaches(settled_rounds(frame(spark, golden_records())), limit=10)
     assert "Broadcast" not in breaches._jdf.queryExecution().executedPlan().toString()
     assert [(r["player_id"], r["round_id"], r["later_rounds"]) for r in breaches.collect()] == [(7, "R-0-1", 2)]
+
+
+def test_changelog_merges_its_bucket_totals(spark):
+    changes = netwin_changelog(frame(spark, golden_records()))
+    assert "Broadcast" not in changes._jdf.queryExecution().executedPlan().toString()
+    last = {r["player_game_key"]: r["running_net_win"] for r in changes.orderBy("offset").collect()}
+    assert last["7_SLOT_FORTUNE_TIGER"] == 42.5
