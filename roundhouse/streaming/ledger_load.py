@@ -63,7 +63,9 @@ def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str,
     fills columns that the table has and rounds do not.  With an ``index`` of the
     ledger's keys the ledger itself is not searched.
     """
-    checked = ledger_checked(batch).persist()
+    # Only dead letters are written as they came; without the other messages the batch is kept in far less memory.
+    checked = ledger_checked(batch)
+    checked = checked.withColumns({c: F.when(F.col("error").isNotNull(), F.col(c)) for c in ("key", "value")}).persist()
     dead_letters = f"{dead_letter_dir}/batch_id={batch_id}"
     try:
         good, dead = split_dead_letters(checked)

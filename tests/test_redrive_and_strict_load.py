@@ -145,3 +145,21 @@ def test_a_repeated_field_name_is_kept_in_any_session(spark, scratch_dir):
 def test_a_time_with_a_line_break_is_a_dead_letter(spark):
     late = record(envelope(_changed(0, round_time="2024-01-01 00:00:00\n")), 0)
     assert [r["error"] for r in ledger_dead_letters(frame(spark, [late])).collect()] == ["bad_timestamp"]
+
+
+def test_a_batch_is_kept_without_the_messages_of_good_rounds(spark, scratch_dir):
+    table, held = f"{scratch_dir}/ledger", []
+    conform_to_ledger(frame(spark, golden_records()[:1])).select(*LEDGER_COLUMN_NAMES).write.parquet(table)
+    # Made up: rounds with a long field that the ledger ignores, and one broken message.
+    long = [record(envelope(payload(r) | {"note": "x" * 500_000}), i, key=r[0]) for i, r in enumerate(GOLDEN)]
+    broken = record("{broken", 99, key="R-9-9")
+
+    def append(rows, path):
+        append_parquet(rows, path)
+        held.append(sum(i.memSize() + i.diskSize() for i in spark.sparkContext._jsc.sc().getRDDStorageInfo()))
+
+    load_batch(spark, frame(spark, [*long, broken]), 0, table, f"{scratch_dir}/dead", append=append)
+    assert held[0] < 500_000
+    dead = spark.read.parquet(f"{scratch_dir}/dead").collect()
+    assert [(bytes(r["key"]), bytes(r["value"])) for r in dead] == [(b"R-9-9", b"{broken")]
+    assert spark.read.parquet(table).count() == len(GOLDEN)
