@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from roundhouse.functions.jsontypes import KIND_OF_TYPE, json_kind, json_type_name
 from roundhouse.schemas import (
     OPTIONAL_WHEN_UNDECLARED, RECORD_COLUMNS, RECORD_ID, ROUND_FIELDS)
-from roundhouse.sources.topics import distinct_records
+from roundhouse.sources.topics import distinct_payloads, distinct_records
 
 # JSON kinds each wire type accepts.
 _ACCEPTS = {
@@ -160,16 +160,18 @@ def decode_keys(records: DataFrame) -> DataFrame:
 
 
 def decode_schemaless(records: DataFrame) -> DataFrame:
-    """Every top-level field of each JSON-object value with its JSON type and compact text."""
-    parsed = parse_envelopes(records.select(*RECORD_ID, "value"))
+    """Every top-level field of each JSON-object value with its JSON type and compact text.
+
+    Copies of a record are dropped before it is parsed, so its fields need no shuffle.
+    """
+    parsed = parse_envelopes(distinct_payloads(records.select(*RECORD_ID, "value")))
     fields = parsed.select(
         *RECORD_ID,
         F.explode(F.try_variant_get("_doc", "$", "map<string, variant>")).alias("field", "v"))
-    out = fields.select(
+    return fields.select(
         *RECORD_ID, "field",
         json_type_name(json_kind(F.col("v"))).alias("json_type"),
         F.to_json(F.col("v")).alias("value_json"))
-    return out.dropDuplicates([*RECORD_ID, "field"])
 
 
 def self_described_fields(records: DataFrame) -> DataFrame:

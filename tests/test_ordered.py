@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from roundhouse.operators.alerts import loss_limit_breaches
 from roundhouse.operators.conform import settled_rounds
+from roundhouse.operators.decode import decode_schemaless
 from roundhouse.operators.netwin import netwin_changelog
 from roundhouse.operators.ordered import running_max, running_sum, session_starts
+from roundhouse.session import written
 from tests.rounds import frame, golden_records
 
 
@@ -73,13 +75,21 @@ def test_running_max_gives_the_greatest_so_far_and_the_row_before(spark):
 
 
 def test_bucket_totals_of_parsed_messages_are_not_broadcast(spark):
-    breaches = loss_limit_breaches(settled_rounds(frame(spark, golden_records())), limit=10)
+    breaches = loss_limit_breaches(settled_rounds(written(frame(spark, golden_records()), "records")), limit=10)
     assert "Broadcast" not in breaches._jdf.queryExecution().executedPlan().toString()
     assert [(r["player_id"], r["round_id"], r["later_rounds"]) for r in breaches.collect()] == [(7, "R-0-1", 2)]
 
 
 def test_changelog_merges_its_bucket_totals(spark):
-    changes = netwin_changelog(frame(spark, golden_records()))
+    changes = netwin_changelog(written(frame(spark, golden_records()), "records"))
     assert "Broadcast" not in changes._jdf.queryExecution().executedPlan().toString()
     last = {r["player_game_key"]: r["running_net_win"] for r in changes.orderBy("offset").collect()}
     assert last["7_SLOT_FORTUNE_TIGER"] == 42.5
+
+
+@pytest.mark.parametrize("decode, rows", [(decode_schemaless, 12)])
+def test_copies_are_dropped_before_messages_are_taken_apart(spark, decode, rows):
+    fields = decode(written(frame(spark, golden_records() * 2), "records"))
+    above = fields._jdf.queryExecution().executedPlan().toString().split("Union")[0]
+    assert "Exchange" not in above
+    assert fields.count() == rows
