@@ -187,8 +187,10 @@ def self_described_fields(records: DataFrame) -> DataFrame:
     * ``bad_schema``      no list of distinct field names with known types
     * ``missing_field``   a field not declared optional is absent or null
     * ``type_mismatch``   a field has another JSON type than declared
+
+    Copies of a record are dropped before it is parsed, so its fields need no shuffle.
     """
-    parsed = parse_envelopes(records.select(*RECORD_ID, "value"))
+    parsed = parse_envelopes(distinct_payloads(records.select(*RECORD_ID, "value")))
     parsed = _pin(parsed.select(*RECORD_ID, "_doc"),
                   _values=F.try_variant_get("_doc", "$.payload", "map<string, variant>"),
                   _fields=F.try_variant_get("_doc", "$.schema.fields", "array<variant>"))
@@ -215,8 +217,7 @@ def self_described_fields(records: DataFrame) -> DataFrame:
     rows = rows.where("reason is not null or f is not null")
     return rows.select(
         *RECORD_ID, "reason", "f.field", "f.type",
-        *[F.when(F.col("f.type") == t, F.try_variant_get("f.v", "$", _SPARK_TYPE[t])).alias(f"{t}_value") for t in _ACCEPTS]
-    ).dropDuplicates([*RECORD_ID, "field"])
+        *[F.when(F.col("f.type") == t, F.try_variant_get("f.v", "$", _SPARK_TYPE[t])).alias(f"{t}_value") for t in _ACCEPTS])
 
 
 def envelope_schemas(records: DataFrame) -> DataFrame:

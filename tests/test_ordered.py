@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roundhouse.operators.alerts import loss_limit_breaches
 from roundhouse.operators.conform import settled_rounds
-from roundhouse.operators.decode import decode_schemaless
+from roundhouse.operators.decode import decode_schemaless, self_described_fields
 from roundhouse.operators.netwin import netwin_changelog
 from roundhouse.operators.ordered import running_max, running_sum, session_starts
 from roundhouse.session import written
@@ -87,7 +87,7 @@ def test_changelog_merges_its_bucket_totals(spark):
     assert last["7_SLOT_FORTUNE_TIGER"] == 42.5
 
 
-@pytest.mark.parametrize("decode, rows", [(decode_schemaless, 12)])
+@pytest.mark.parametrize("decode, rows", [(decode_schemaless, 12), (self_described_fields, 72)])
 def test_copies_are_dropped_before_messages_are_taken_apart(spark, decode, rows):
     fields = decode(written(frame(spark, golden_records() * 2), "records"))
     above = fields._jdf.queryExecution().executedPlan().toString().split("Union")[0]
