@@ -183,6 +183,18 @@ def test_classifiers_take_odd_texts_and_no_labels(spark):
     assert toxicity.score_documents(docs, toxicity.train(docs, none)).where("score between 0 and 1").count() == 5
 
 
+def test_toxicity_is_learnt_from_every_labelled_text(spark):
+    ids = [r["id"] for r in spark.range(7_000).orderBy(F.xxhash64("id"), "id").collect()]
+    # Made-up insults: one only in the 300 documents whose ids hash highest.
+    insult = dict.fromkeys(ids[:6_000:20], "blarg") | dict.fromkeys(ids[-300:], "zorgle")
+    rng = random.Random(5)
+    texts = [" ".join([*rng.choices(["a", "calm", "quiet", "day", "went", "by"], k=5), insult.get(i, "friend")]) for i in range(7_000)]
+    labels = spark.createDataFrame([(i, int(i in insult)) for i in range(7_000)], "doc_id long, toxic int")
+    model = toxicity.train(documents(spark, texts), labels, part=2_000)
+    scores = model.scores(*toxicity.word_units(pa.array(["a quiet day zorgle", "a quiet day blarg", "a quiet day friend"])))
+    assert scores[0] > 0.3 and scores[1] > 0.3 and scores[2] < 0.3
+
+
 # Suffix arrays
 
 def brute_repeats(texts, length, keep_first):
