@@ -183,6 +183,16 @@ def test_classifiers_take_odd_texts_and_no_labels(spark):
     assert toxicity.score_documents(docs, toxicity.train(docs, none)).where("score between 0 and 1").count() == 5
 
 
+def test_texts_without_a_label_stay_behind_before_training(spark):
+    docs = spark.range(-10_000, 10_000).selectExpr("id doc_id", "'a text' text")
+    labels = docs.where("doc_id % 10 = 0").select("doc_id")
+    kept = toxicity.likely_labelled(docs, labels, 2_000)
+    assert kept.columns == docs.columns
+    assert kept.join(labels, "doc_id").count() == 2_000
+    assert kept.count() < 4_000
+    assert toxicity.likely_labelled(docs, labels.limit(0), 0).count() == 0
+
+
 def test_toxicity_is_learnt_from_every_labelled_text(spark):
     ids = [r["id"] for r in spark.range(7_000).orderBy(F.xxhash64("id"), "id").collect()]
     # Made-up insults: one only in the 300 documents whose ids hash highest.
